@@ -1,0 +1,57 @@
+"""Per-file CSV parsing, run inside Python workers by ``mapInPandas``.
+
+This module uses only the standard library and pandas, and is shipped to
+the workers by value, so executors need nothing of this package installed.
+"""
+
+from __future__ import annotations
+
+import csv
+import io
+
+import pandas as pd
+
+# The eight source columns, in file order.
+FIELDS = ["InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID", "Country"]
+OUTPUT = ["file_path", "record_number", *FIELDS, "problem"]
+
+REJECT_ENCODING = "invalid_utf8"
+REJECT_FIELDS = "field_count"
+
+
+def parse_file(path: str, content: bytes) -> pd.DataFrame:
+    """Data records of one file after its header, or one row naming the problem.
+
+    UTF-8 with an optional byte-order mark, LF or CRLF line ends, standard
+    quoting (commas, line breaks and doubled quotes inside quotes). Empty
+    fields become None. Blank lines are not records.
+    """
+    try:
+        text = content.decode("utf-8")
+    except UnicodeDecodeError:
+        return _problem(path, REJECT_ENCODING)
+    if text.startswith("﻿"):
+        text = text[1:]
+    records = [r for r in csv.reader(io.StringIO(text, newline="")) if r]
+    data = records[1:]
+    if any(len(r) != len(FIELDS) for r in data):
+        return _problem(path, REJECT_FIELDS)
+    rows = [
+        [path, number, *[value if value != "" else None for value in record], None]
+        for number, record in enumerate(data, start=1)
+    ]
+    frame = pd.DataFrame(rows, columns=OUTPUT)
+    return frame.astype({"record_number": "Int64"})
+
+
+def _problem(path: str, reason: str) -> pd.DataFrame:
+    frame = pd.DataFrame([[path, None, *([None] * len(FIELDS)), reason]], columns=OUTPUT)
+    return frame.astype({"record_number": "Int64"})
+
+
+def parse_batches(batches):
+    """``mapInPandas`` body: batches of (file_path, content) to records."""
+    for batch in batches:
+        parts = [parse_file(p, bytes(c)) for p, c in zip(batch["file_path"], batch["content"])]
+        if parts:
+            yield pd.concat(parts, ignore_index=True)

@@ -1,0 +1,7 @@
+SELECT row_number() OVER (ORDER BY invoice_no) AS invoice_key,
+       invoice_no,
+       min(invoice_ts) AS invoice_ts,
+       arg_min(transaction_type, source_row_number) AS transaction_type,
+       max(customer_id) AS customer_id,
+       arg_min(country, source_row_number) AS country
+FROM valid GROUP BY invoice_no

@@ -1,0 +1,5 @@
+SELECT
+  (SELECT q.v FROM qsorted q, ranks r WHERE q.pos = r.low_pos) AS q_low,
+  (SELECT q.v FROM qsorted q, ranks r WHERE q.pos = r.high_pos) AS q_high,
+  (SELECT p.v FROM psorted p, ranks r WHERE p.pos = r.low_pos) AS p_low,
+  (SELECT p.v FROM psorted p, ranks r WHERE p.pos = r.high_pos) AS p_high

@@ -1,0 +1,8 @@
+SELECT
+  (SELECT count(*) FROM retail_lines) AS raw_rows,
+  (SELECT count(*) FROM valid) AS valid_rows,
+  (SELECT count(*) FROM routed WHERE layer = 'invalid') AS rejected_rows,
+  (SELECT count(*) FROM routed WHERE layer = 'duplicate') AS duplicate_rows,
+  (SELECT count(*) FROM fact f LEFT JOIN dim_product d ON f.product_key = d.product_key WHERE d.product_key IS NULL) AS orphan_products,
+  (SELECT count(*) FROM fact f LEFT JOIN dim_date d ON f.date_key = d.date_key WHERE d.date_key IS NULL) AS orphan_dates,
+  (SELECT count(*) FROM fact) AS fact_rows

@@ -1,0 +1,2 @@
+SELECT unit_price AS v, row_number() OVER (ORDER BY unit_price) - 1 AS pos
+FROM deduped

@@ -1,0 +1,3 @@
+SELECT abs(CAST(quantity AS BIGINT)) AS v,
+       row_number() OVER (ORDER BY abs(CAST(quantity AS BIGINT))) - 1 AS pos
+FROM deduped

@@ -1,0 +1,5 @@
+SELECT count(*) AS n,
+       (99 * (count(*) - 1)) // 100 AS low_pos,
+       (99 * (count(*) - 1)) // 100 + CASE WHEN (99 * (count(*) - 1)) % 100 = 0 THEN 0 ELSE 1 END AS high_pos,
+       (99 * (count(*) - 1)) % 100 AS hundredths
+FROM deduped

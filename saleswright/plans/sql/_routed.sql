@@ -1,0 +1,8 @@
+SELECT *,
+  CASE WHEN rejection_reason <> '' THEN 'invalid'
+       WHEN row_number() OVER (
+              PARTITION BY rejection_reason = '', invoice_no, stock_code, description, quantity,
+                           invoice_ts, unit_price, customer_id, country
+              ORDER BY source_row_number) = 1 THEN 'valid'
+       ELSE 'duplicate' END AS layer
+FROM reasoned

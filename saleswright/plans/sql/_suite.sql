@@ -1,0 +1,17 @@
+SELECT 'source_has_rows' AS check_name, 'CRITICAL' AS severity, CAST(raw_rows AS DOUBLE) AS observed_value, '>=1' AS threshold, raw_rows >= 1 AS passed FROM metrics
+UNION ALL
+SELECT 'valid_rows_exist', 'CRITICAL', CAST(valid_rows AS DOUBLE), '>=1', valid_rows >= 1 FROM metrics
+UNION ALL
+SELECT 'rejected_row_percentage', 'WARNING',
+       CASE WHEN raw_rows > 0 THEN 100.0::DOUBLE * rejected_rows / raw_rows ELSE 100.0::DOUBLE END, '<=1.0',
+       (CASE WHEN raw_rows > 0 THEN 100.0::DOUBLE * rejected_rows / raw_rows ELSE 100.0::DOUBLE END) <= 1.0 FROM metrics
+UNION ALL
+SELECT 'duplicate_row_percentage', 'WARNING',
+       CASE WHEN raw_rows > 0 THEN 100.0::DOUBLE * duplicate_rows / raw_rows ELSE 100.0::DOUBLE END, '<=1.0',
+       (CASE WHEN raw_rows > 0 THEN 100.0::DOUBLE * duplicate_rows / raw_rows ELSE 100.0::DOUBLE END) <= 1.0 FROM metrics
+UNION ALL
+SELECT 'product_referential_integrity', 'CRITICAL', CAST(orphan_products AS DOUBLE), '=0', orphan_products = 0 FROM metrics
+UNION ALL
+SELECT 'date_referential_integrity', 'CRITICAL', CAST(orphan_dates AS DOUBLE), '=0', orphan_dates = 0 FROM metrics
+UNION ALL
+SELECT 'fact_row_reconciliation', 'CRITICAL', CAST(abs(fact_rows - valid_rows) AS DOUBLE), '=0', fact_rows = valid_rows FROM metrics

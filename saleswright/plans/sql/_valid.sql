@@ -1,0 +1,4 @@
+SELECT d.*,
+  coalesce(abs(CAST(d.quantity AS BIGINT)) > f.q_low, false) AS quantity_outlier,
+  coalesce(d.unit_price > f.p_low, false) AS price_outlier
+FROM deduped d CROSS JOIN floors f

@@ -1,0 +1,4 @@
+-- uses: cleaned, parsed, typed, reasoned, routed, deduped, ranks, qsorted, psorted, floors, valid
+SELECT source_row_number, CAST(strftime(invoice_ts, '%Y%m%d') AS INTEGER) AS date_key,
+  CAST(year(invoice_ts) AS BIGINT) AS partition_year, CAST(month(invoice_ts) AS BIGINT) AS partition_month
+FROM valid

@@ -1,0 +1,2 @@
+-- uses: cleaned, parsed, typed, reasoned, routed, deduped, ranks, qsorted, psorted, floors, valid, dim_customer
+SELECT * FROM dim_customer

@@ -1,0 +1,3 @@
+-- uses: cleaned, parsed, typed, reasoned, routed, deduped, ranks, qsorted, psorted, floors, valid, dim_product, dim_customer, dim_date, dim_invoice, fact
+SELECT (SELECT count(*) FROM dim_product) AS products, (SELECT count(*) FROM dim_customer) AS customers,
+       (SELECT count(*) FROM dim_invoice) AS invoices, (SELECT count(*) FROM dim_date) AS dates

@@ -1,0 +1,6 @@
+-- uses: cleaned, parsed, typed, reasoned, routed, deduped, ranks, qsorted, psorted, floors, valid, dim_product, dim_customer, dim_date, dim_invoice, fact
+SELECT count(*) AS facts_with_missing_keys FROM fact f
+WHERE NOT EXISTS (SELECT 1 FROM dim_product d WHERE d.product_key = f.product_key)
+   OR NOT EXISTS (SELECT 1 FROM dim_customer d WHERE d.customer_key = f.customer_key)
+   OR NOT EXISTS (SELECT 1 FROM dim_invoice d WHERE d.invoice_key = f.invoice_key)
+   OR NOT EXISTS (SELECT 1 FROM dim_date d WHERE d.date_key = f.date_key)

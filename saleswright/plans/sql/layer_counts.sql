@@ -1,0 +1,6 @@
+-- uses: cleaned, parsed, typed, reasoned, routed
+SELECT (SELECT count(*) FROM retail_lines) AS raw_rows,
+       count(*) FILTER (WHERE layer = 'valid') AS clean_rows,
+       count(*) FILTER (WHERE layer = 'invalid') AS rejected_rows,
+       count(*) FILTER (WHERE layer = 'duplicate') AS duplicate_rows
+FROM routed

@@ -1,0 +1,2 @@
+-- uses: cleaned, parsed, typed, reasoned, routed
+SELECT source_row_number, layer, CASE WHEN layer = 'invalid' THEN rejection_reason END AS rejection_reason FROM routed

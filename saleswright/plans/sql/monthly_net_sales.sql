@@ -1,0 +1,3 @@
+-- uses: cleaned, parsed, typed, reasoned, routed, deduped, ranks, qsorted, psorted, floors, valid, dim_product, dim_customer, dim_date, dim_invoice, fact, daily
+SELECT year, month, CAST(round(sum(net_sales), 2) AS DECIMAL(38, 2)) AS net_sales
+FROM daily GROUP BY year, month ORDER BY year, month

@@ -1,0 +1,9 @@
+-- uses: cleaned, parsed, typed, reasoned, routed, deduped, ranks, qsorted, psorted, floors, valid, dim_product, dim_customer, dim_date, dim_invoice, fact
+SELECT 'product' AS dimension, count(*) FILTER (WHERE d.product_key IS NULL) AS orphan_facts
+FROM fact f LEFT JOIN dim_product d ON f.product_key = d.product_key
+UNION ALL
+SELECT 'customer', count(*) FILTER (WHERE d.customer_key IS NULL) FROM fact f LEFT JOIN dim_customer d ON f.customer_key = d.customer_key
+UNION ALL
+SELECT 'invoice', count(*) FILTER (WHERE d.invoice_key IS NULL) FROM fact f LEFT JOIN dim_invoice d ON f.invoice_key = d.invoice_key
+UNION ALL
+SELECT 'date', count(*) FILTER (WHERE d.date_key IS NULL) FROM fact f LEFT JOIN dim_date d ON f.date_key = d.date_key

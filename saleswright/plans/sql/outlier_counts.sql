@@ -1,0 +1,3 @@
+-- uses: cleaned, parsed, typed, reasoned, routed, deduped, ranks, qsorted, psorted, floors, valid, dim_product, dim_customer, dim_date, dim_invoice, fact
+SELECT CAST(sum(CAST(quantity_outlier AS INTEGER)) AS BIGINT) AS quantity_outliers,
+       CAST(sum(CAST(price_outlier AS INTEGER)) AS BIGINT) AS price_outliers FROM fact

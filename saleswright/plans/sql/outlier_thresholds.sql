@@ -1,0 +1,5 @@
+-- uses: cleaned, parsed, typed, reasoned, routed, deduped, ranks, qsorted, psorted, floors
+SELECT
+  CAST(f.q_low AS DOUBLE) + (CAST(f.q_high AS DOUBLE) - CAST(f.q_low AS DOUBLE)) * (r.hundredths / 100.0) AS quantity_threshold,
+  CAST(trunc((f.p_low + (f.p_high - f.p_low) * r.hundredths / 100) * 10000) / 10000 AS DECIMAL(18, 4)) AS price_threshold
+FROM floors f CROSS JOIN ranks r

@@ -1,0 +1,2 @@
+-- uses: cleaned, parsed, typed, reasoned
+SELECT source_row_number, rejection_reason FROM reasoned

@@ -1,0 +1,3 @@
+-- uses: cleaned, parsed, typed, reasoned, routed, deduped, ranks, qsorted, psorted, floors, valid, dim_product, dim_customer, dim_date, dim_invoice, fact
+SELECT transaction_type, count(*) AS lines, CAST(round(sum(line_amount), 2) AS DECIMAL(38, 2)) AS amount
+FROM fact GROUP BY transaction_type ORDER BY transaction_type

@@ -1,0 +1,4 @@
+-- uses: cleaned, parsed, typed, reasoned, routed, deduped, ranks, qsorted, psorted, floors, valid
+SELECT source_row_number,
+  sha256(concat_ws('|', CAST(source_row_number AS VARCHAR), invoice_no, stock_code, strftime(invoice_ts, '%Y-%m-%d %H:%M:%S'))) AS sales_key
+FROM valid

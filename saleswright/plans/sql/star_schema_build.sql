@@ -1,0 +1,7 @@
+-- uses: cleaned, parsed, typed, reasoned, routed, deduped, ranks, qsorted, psorted, floors, valid, dim_product, dim_customer, dim_date, dim_invoice, fact, daily
+SELECT 'dim_product' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM dim_product
+UNION ALL SELECT 'dim_customer', count(*) FROM dim_customer
+UNION ALL SELECT 'dim_date', count(*) FROM dim_date
+UNION ALL SELECT 'dim_invoice', count(*) FROM dim_invoice
+UNION ALL SELECT 'fact_sales', count(*) FROM fact
+UNION ALL SELECT 'daily_sales_summary', count(*) FROM daily

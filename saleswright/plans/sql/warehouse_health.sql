@@ -1,0 +1,3 @@
+-- uses: cleaned, parsed, typed, reasoned, routed, deduped, ranks, qsorted, psorted, floors, valid, dim_product, dim_customer, dim_date, dim_invoice, fact, metrics, suite
+SELECT s.*, CASE WHEN (SELECT bool_and(passed) FROM suite WHERE severity = 'CRITICAL') THEN 'PASS' ELSE 'FAIL' END AS status
+FROM suite s

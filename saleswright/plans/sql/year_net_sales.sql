@@ -1,0 +1,4 @@
+-- uses: cleaned, parsed, typed, reasoned, routed, deduped, ranks, qsorted, psorted, floors, valid, dim_product, dim_customer, dim_date, dim_invoice, fact
+SELECT d.year, d.month, CAST(sum(f.line_amount) AS DECIMAL(38, 4)) AS net_sales
+FROM fact f JOIN dim_date d ON f.date_key = d.date_key
+WHERE d.year = 2011 GROUP BY d.year, d.month ORDER BY d.month

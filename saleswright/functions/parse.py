@@ -11,8 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Surrounding white space around numbers and dates.
-_EDGE_BLANKS = r"^[\s\p{Zs}]+|[\s\p{Zs}]+$"
+from saleswright.functions.text import SPACE_SEPARATORS
+
+# White space that may surround a number or a date: the space separators
+# and the ASCII tab, line feed, vertical tab, form feed and carriage return.
+_BLANKS = SPACE_SEPARATORS + "\t\n\u000b\u000c\r"
 
 # A plain decimal number: optional sign, digits with an optional fraction
 # (or a bare fraction), optional exponent.
@@ -23,7 +26,7 @@ INVOICE_TIMESTAMP = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9
 
 
 def _strip(col: Column) -> Column:
-    return F.regexp_replace(col, _EDGE_BLANKS, "")
+    return F.trim(col, F.lit(_BLANKS))
 
 
 def parse_quantity(col: Column) -> Column:

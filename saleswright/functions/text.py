@@ -7,15 +7,19 @@ import sys
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing Unicode space separators (category Zs: ordinary,
-# no-break, ideographic and the typographic spaces). Tabs and line breaks
-# are not space separators and are kept.
-_EDGE_SPACES = r"^\p{Zs}+|\p{Zs}+$"
+# The Unicode space separators (general category Zs): space, no-break
+# space, ogham space mark, en quad through hair space, narrow no-break
+# space, medium mathematical space and ideographic space. Tabs and line
+# breaks are not space separators.
+SPACE_SEPARATORS = (
+    "\u0020\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
+    "\u2007\u2008\u2009\u200a\u202f\u205f\u3000"
+)
 
 
 def trim_spaces(col: Column) -> Column:
     """Remove leading and trailing Unicode space separators."""
-    return F.regexp_replace(col, _EDGE_SPACES, "")
+    return F.trim(col, F.lit(SPACE_SEPARATORS))
 
 
 def _multi_char_upper_table() -> tuple[str, str]:
@@ -44,18 +48,39 @@ def _multi_char_upper_table() -> tuple[str, str]:
     return "".join(sources), "".join(targets)
 
 
+def _as_ranges(chars: str) -> str:
+    """A regular-expression class body with runs of code points as ranges."""
+    codes = sorted(ord(c) for c in chars)
+    parts, start = [], codes[0]
+    for prev, code in zip(codes, codes[1:] + [None]):
+        if code != prev + 1:
+            parts.append(chr(start) if start == prev else f"{chr(start)}-{chr(prev)}")
+            start = code
+    return "".join(parts)
+
+
 _SPECIAL_SOURCES, _SPECIAL_TARGETS = _multi_char_upper_table()
-_SPECIAL_CLASS = "[" + _SPECIAL_SOURCES + "]"
-_RUNS = _SPECIAL_CLASS + "|[^" + _SPECIAL_SOURCES + "]+"
+_SPECIAL_BODY = _as_ranges(_SPECIAL_SOURCES)
+_SPECIAL_CLASS = "[" + _SPECIAL_BODY + "]"
+_RUNS = _SPECIAL_CLASS + "|[^" + _SPECIAL_BODY + "]+"
+# Every special character lies at or above U+00DF; most text has none.
+_MAY_HAVE_SPECIAL = "[^\\x00-\\xDE]"
 
 
-def upper_single(col: Column) -> Column:
-    """Upper-case each character to exactly one character.
+def has_special(col: Column) -> Column:
+    """True when the value holds a character whose full upper case is longer.
+
+    A single negated range rules out almost every value before the exact
+    class is tried.
+    """
+    return F.coalesce(col.rlike(_MAY_HAVE_SPECIAL) & col.rlike(_SPECIAL_CLASS), F.lit(False))
+
+
+def upper_special(col: Column) -> Column:
+    """Single-character upper case of a value known to hold a special character.
 
-    Values without a special character take Spark's ``upper`` directly.
-    The rare value with one is split into runs; special characters are
-    mapped by the table above and the other runs are upper-cased. The
-    branch is lazy, so ordinary rows never pay for the split.
+    The value is split into runs; special characters are mapped by the
+    table above and the other runs are upper-cased.
     """
     runs = F.regexp_extract_all(col, F.lit(_RUNS), 0)
     fixed = F.transform(
@@ -65,9 +90,26 @@ def upper_single(col: Column) -> Column:
             F.translate(run, _SPECIAL_SOURCES, _SPECIAL_TARGETS),
         ).otherwise(F.upper(run)),
     )
-    return F.when(col.rlike(_SPECIAL_CLASS), F.array_join(fixed, "")).otherwise(
-        F.upper(col)
-    )
+    return F.array_join(fixed, "")
+
+
+# Characters that upper-casing can change: a-z and everything from U+00B5
+# on. Values with none of them (most codes) skip the case mapping.
+_MAY_CHANGE_CASE = "[^\\x00-\\x60\\x7B-\\xB4]"
+
+
+def upper_common(col: Column) -> Column:
+    """Spark's ``upper``, skipped for values it cannot change."""
+    return F.when(col.rlike(_MAY_CHANGE_CASE), F.upper(col)).otherwise(col)
+
+
+def upper_single(col: Column) -> Column:
+    """Upper-case each character to exactly one character.
+
+    Values without a special character take Spark's ``upper`` directly;
+    the branch is lazy, so ordinary rows never pay for the split.
+    """
+    return F.when(has_special(col), upper_special(col)).otherwise(upper_common(col))
 
 
 def clean_code(col: Column) -> Column:

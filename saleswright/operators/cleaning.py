@@ -20,8 +20,15 @@ from saleswright.functions.parse import (
     parse_quantity,
     parse_unit_price,
 )
-from saleswright.functions.text import standardize_columns
-from saleswright.operators.ordering import values_at_ranks
+from saleswright.functions.text import (
+    clean_country,
+    has_special,
+    standardize_columns,
+    trim_spaces,
+    upper_common,
+    upper_special,
+)
+from saleswright.operators.ordering import quantile_neighbours
 from saleswright.schemas import DUPLICATE_KEY, MONEY, TYPED_COLUMNS
 
 # Validation rules in the order their names appear in a rejection reason.
@@ -66,20 +73,40 @@ def safe_cast(raw: DataFrame) -> DataFrame:
 def typed_sales(raw: DataFrame) -> DataFrame:
     """Every feed line with cleaned text, parsed values, type and amount.
 
-    Each raw column is parsed once; the type and amount reuse the parsed
-    columns. No row is dropped.
+    Two projections: the first trims, parses and flags the rare values
+    holding a character with a multi-character upper case, and stays in
+    generated code; the second upper-cases the three code columns, taking
+    the slower exact path only for flagged values. Each raw column is
+    parsed once. No row is dropped.
     """
-    text = standardize_columns()
-    parsed = raw.select(
+    codes = {"invoice_no": "InvoiceNo", "stock_code": "StockCode", "description": "Description"}
+    prepared = raw.select(
         F.col("source_row_number").cast("long").alias("source_row_number"),
-        text["invoice_no"].alias("invoice_no"),
-        text["stock_code"].alias("stock_code"),
-        text["description"].alias("description"),
+        *[trim_spaces(F.col(src)).alias(f"_trim_{name}") for name, src in codes.items()],
         parse_quantity(F.col("Quantity")).alias("quantity"),
         parse_invoice_ts(F.col("InvoiceDate")).alias("invoice_ts"),
         parse_unit_price(F.col("UnitPrice")).alias("unit_price"),
         parse_customer_id(F.col("CustomerID")).alias("customer_id"),
-        text["country"].alias("country"),
+        clean_country(F.col("Country")).alias("country"),
+    )
+    prepared = prepared.withColumns(
+        {f"_special_{name}": has_special(F.col(f"_trim_{name}")) for name in codes}
+    )
+
+    def upper(name):
+        trimmed = F.col(f"_trim_{name}")
+        return F.when(F.col(f"_special_{name}"), upper_special(trimmed)).otherwise(upper_common(trimmed))
+
+    parsed = prepared.select(
+        "source_row_number",
+        upper("invoice_no").alias("invoice_no"),
+        upper("stock_code").alias("stock_code"),
+        F.nullif(upper("description"), F.lit("")).alias("description"),
+        "quantity",
+        "invoice_ts",
+        "unit_price",
+        "customer_id",
+        "country",
     )
     return parsed.select(
         *parsed.columns,
@@ -97,32 +124,42 @@ def with_rejection_reason(typed: DataFrame) -> DataFrame:
     return typed.withColumn("rejection_reason", rejection_reason())
 
 
-def route(typed: DataFrame) -> DataFrame:
-    """Typed lines with ``rejection_reason`` and ``layer``.
-
-    A valid line is the first copy of its group when its source_row_number
-    is the smallest in the group. The minimum per group comes from a
-    grouped aggregation, which combines map-side, so a group holding a
-    large share of the feed does not land whole on one task (a window
-    partitioned by the eight key columns would). The minima are then
-    matched back on source_row_number, which is unique and spreads evenly.
-    Invalid lines never take part, so they cannot hide a valid line.
+def first_copies(reasoned: DataFrame) -> DataFrame:
+    """source_row_number of the first copy of every group of valid lines.
+
+    The minimum per group comes from a grouped aggregation, which combines
+    map-side, so a group holding a large share of the feed does not land
+    whole on one task (a window partitioned by the eight key columns
+    would). Only the key columns are read.
     """
-    reasoned = with_rejection_reason(typed)
-    valid = reasoned.where(F.col("rejection_reason") == "")
-    firsts = (
-        valid.groupBy(*DUPLICATE_KEY)
+    return (
+        reasoned.where(F.col("rejection_reason") == "")
+        .groupBy(*DUPLICATE_KEY)
         .agg(F.min("source_row_number").alias("source_row_number"))
         .select("source_row_number", F.lit(True).alias("_first"))
     )
-    marked = valid.join(firsts, "source_row_number", "left").select(
-        *reasoned.columns,
-        F.when(F.col("_first"), F.lit(LAYER_VALID)).otherwise(F.lit(LAYER_DUPLICATE)).alias("layer"),
-    )
-    invalid = reasoned.where(F.col("rejection_reason") != "").withColumn(
-        "layer", F.lit(LAYER_INVALID)
+
+
+def mark_layers(reasoned: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Add ``layer`` by matching the first copies back on source_row_number.
+
+    source_row_number is unique, so the join spreads evenly whatever the
+    duplicate groups look like. Invalid lines never take part, so they
+    cannot hide a valid line.
+    """
+    marked = reasoned.join(firsts, "source_row_number", "left")
+    layer_col = (
+        F.when(F.col("rejection_reason") != "", F.lit(LAYER_INVALID))
+        .when(F.col("_first"), F.lit(LAYER_VALID))
+        .otherwise(F.lit(LAYER_DUPLICATE))
     )
-    return invalid.unionByName(marked)
+    return marked.select(*reasoned.columns, layer_col.alias("layer"))
+
+
+def route(typed: DataFrame) -> DataFrame:
+    """Typed lines with ``rejection_reason`` and ``layer`` (invalid, duplicate, valid)."""
+    reasoned = with_rejection_reason(typed)
+    return mark_layers(reasoned, first_copies(reasoned))
 
 
 def layer(routed: DataFrame, name: str) -> DataFrame:
@@ -175,50 +212,35 @@ class OutlierThresholds:
     price_floor: object | None
 
 
-def _rank_positions(n: int) -> tuple[int, int, int]:
-    """floor and ceiling positions of 0.99·(n−1) and the hundredths between.
-
-    Integer arithmetic keeps the position exact; a double product such as
-    0.99 × 100 can land just under an integer and shift the floor.
-    """
-    scaled = 99 * (n - 1)
-    low = scaled // 100
-    frac_hundredths = scaled % 100
-    high = low + 1 if frac_hundredths else low
-    return low, high, frac_hundredths
-
-
 def outlier_thresholds(deduped: DataFrame) -> OutlierThresholds:
-    """Compute both thresholds exactly from four order statistics.
+    """Compute both thresholds exactly in one pass over the two columns.
 
-    Only the row count and the four selected values reach the driver.
+    Only two result rows (one per measure) reach the driver.
     """
-    spark = deduped.sparkSession
-    n = deduped.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    if n == 0:
-        return OutlierThresholds(None, None, None, None)
-    low, high, hundredths = _rank_positions(n)
-    ranks = spark.createDataFrame([("low", low), ("high", high)], "rank_name string, rank long")
-    quantities = deduped.select(
-        F.abs(F.col("quantity").cast("long")).cast("decimal(38,4)").alias("v")
-    )
-    prices = deduped.select(F.col("unit_price").cast("decimal(38,4)").alias("v"))
-    stats = values_at_ranks(quantities, "v", ranks).withColumn("measure", F.lit("quantity"))
-    stats = stats.unionByName(
-        values_at_ranks(prices, "v", ranks).withColumn("measure", F.lit("price"))
+    values = deduped.select(
+        F.inline(
+            F.array(
+                F.struct(
+                    F.lit("quantity").alias("measure"),
+                    F.abs(F.col("quantity").cast("long")).cast("decimal(38,4)").alias("v"),
+                ),
+                F.struct(F.lit("price").alias("measure"), F.col("unit_price").cast("decimal(38,4)").alias("v")),
+            )
+        )
     )
-    got = {(r["measure"], r["rank_name"]): r["value"] for r in stats.collect()}
-    q_lo, q_hi = got[("quantity", "low")], got[("quantity", "high")]
-    p_lo, p_hi = got[("price", "low")], got[("price", "high")]
-    quantity_threshold = float(q_lo) + (float(q_hi) - float(q_lo)) * (hundredths / 100.0)
-    price_exact = p_lo + (p_hi - p_lo) * Decimal(hundredths) / Decimal(100)
+    stats = {r["measure"]: r for r in quantile_neighbours(values, "measure", "v", 99).collect()}
+    if "quantity" not in stats or "price" not in stats:
+        return OutlierThresholds(None, None, None, None)
+    q, p = stats["quantity"], stats["price"]
+    quantity_threshold = float(q["low"]) + (float(q["high"]) - float(q["low"])) * (q["hundredths"] / 100.0)
+    price_exact = p["low"] + (p["high"] - p["low"]) * Decimal(p["hundredths"]) / Decimal(100)
     # Prices keep four places, cut toward zero.
     price_threshold = price_exact.quantize(Decimal("0.0001"), rounding=ROUND_DOWN)
     return OutlierThresholds(
         quantity_threshold=quantity_threshold,
         price_threshold=price_threshold,
-        quantity_floor=int(q_lo),
-        price_floor=p_lo,
+        quantity_floor=int(q["low"]),
+        price_floor=p["low"],
     )
 
 

@@ -101,3 +101,61 @@ def values_at_ranks(values: DataFrame, value_col: str, ranks: DataFrame) -> Data
         )
         .select("w.rank_name", "w.rank", F.col("v." + value_col).alias("value"))
     )
+
+
+def quantile_neighbours(values: DataFrame, measure_col: str, value_col: str, q_percent: int) -> DataFrame:
+    """Per measure, the two sorted values around position q·(n−1), exactly.
+
+    ``values`` has a measure name and a value per row (NULL values are
+    ignored). For each measure with n values, the position q·(n−1) with
+    ``q = q_percent / 100`` is split with integer arithmetic into a floor
+    position, the next position and the hundredths between them. Returns
+    measure, n, low, high and hundredths; the interpolated quantile is
+    low + (high − low) · hundredths / 100.
+
+    All measures share one range-partitioned table of distinct values with
+    counts, so every measure costs the same single pass.
+    """
+    counts = (
+        values.where(F.col(value_col).isNotNull())
+        .groupBy(measure_col, value_col)
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    ranged = _ranged(counts, [F.col(measure_col).asc(), F.col(value_col).asc()], f"quantiles-{value_col}")
+    per_part = ranged.groupBy(measure_col, _PART).agg(F.sum("_n").alias("_total"))
+    earlier = (
+        Window.partitionBy(measure_col).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    per_part = per_part.withColumn(
+        "_offset", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).cast("long")
+    ).withColumn("_n_all", F.sum("_total").over(Window.partitionBy(measure_col)))
+    scaled = F.lit(q_percent) * (F.col("_n_all") - 1)
+    per_part = (
+        per_part.withColumn("_low_pos", F.floor(scaled / 100).cast("long"))
+        .withColumn("_hundredths", (scaled % 100).cast("long"))
+        .withColumn(
+            "_high_pos",
+            F.col("_low_pos") + F.when(F.col("_hundredths") > 0, 1).otherwise(0),
+        )
+    )
+    in_part = lambda pos: (F.col(pos) >= F.col("_offset")) & (F.col(pos) < F.col("_offset") + F.col("_total"))
+    wanted = per_part.where(in_part("_low_pos") | in_part("_high_pos"))
+    inside = ranged.join(
+        F.broadcast(wanted.select(measure_col, _PART, "_offset", "_low_pos", "_high_pos", "_hundredths", "_n_all")),
+        [measure_col, _PART],
+    )
+    running = (
+        Window.partitionBy(measure_col, _PART)
+        .orderBy(value_col)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    located = inside.withColumn("_upto", F.col("_offset") + F.sum("_n").over(running)).withColumn(
+        "_from", F.col("_upto") - F.col("_n")
+    )
+    holds = lambda pos: (F.col(pos) >= F.col("_from")) & (F.col(pos) < F.col("_upto"))
+    return located.groupBy(measure_col).agg(
+        F.first("_n_all").alias("n"),
+        F.max(F.when(holds("_low_pos"), F.col(value_col))).alias("low"),
+        F.max(F.when(holds("_high_pos"), F.col(value_col))).alias("high"),
+        F.first("_hundredths").alias("hundredths"),
+    )

@@ -27,9 +27,10 @@ from pyspark.sql import functions as F
 from saleswright.operators import history, quality
 from saleswright.operators.quality import Thresholds
 from saleswright.plans.store import Store
-from saleswright.plans.warehouse import Warehouse, build_layers, build_star, with_partition_types
+from saleswright.plans.warehouse import Warehouse, build_layers, build_star
 from saleswright.sinks import append_json_lines, partitioned_export, write_json_documents
 from saleswright.sinks.json import ALERT_SCHEMA, read_json_or_empty
+from saleswright.schemas import STORED_SCHEMAS
 from saleswright.sources.tables import feed_columns, feed_drift
 
 SUMMARY_SCHEMA = (
@@ -70,8 +71,8 @@ class RunOutcome:
         )
 
 
-def _suite_for(wh: Warehouse, thresholds: Thresholds, raw: DataFrame) -> DataFrame:
-    metrics = quality.build_metrics(
+def _metrics_for(wh: Warehouse, raw: DataFrame) -> DataFrame:
+    return quality.build_metrics(
         raw,
         wh.routed(),
         wh.table("fact_sales"),
@@ -79,7 +80,6 @@ def _suite_for(wh: Warehouse, thresholds: Thresholds, raw: DataFrame) -> DataFra
         wh.table("dim_date"),
         valid=wh.table("valid_sales"),
     )
-    return quality.quality_suite(metrics, thresholds)
 
 
 def full_refresh(
@@ -118,19 +118,22 @@ def full_refresh(
     outcome.warehouse = wh
     stop_if("star")
 
-    suite = _suite_for(wh, thresholds, raw)
+    # One metrics row feeds both the checks and the run's layer counts.
+    metrics_row = _metrics_for(wh, raw).first()
+    metrics = spark.createDataFrame([metrics_row])
+    suite = quality.quality_suite(metrics, thresholds)
     results = history.quality_history(suite, run_id, clock)
     store.record_checks(results)
     stored = store.check_results().where(F.col("run_id") == run_id)
     write_json_documents(history.quality_report(stored), store.report_path(run_id))
     alerts = history.quality_alerts(stored)
     _append_alert_once(store, alerts, run_id)
-    counts_row = (
-        quality.build_metrics(raw, wh.routed(), wh.table("fact_sales"), wh.table("dim_product"), wh.table("dim_date"))
-        .select("raw_rows", F.col("valid_rows").alias("clean_rows"), "rejected_rows", "duplicate_rows")
-        .first()
-    )
-    outcome.counts = {k: int(counts_row[k]) for k in COUNT_NAMES}
+    outcome.counts = {
+        "raw_rows": int(metrics_row["raw_rows"]),
+        "clean_rows": int(metrics_row["valid_rows"]),
+        "rejected_rows": int(metrics_row["rejected_rows"]),
+        "duplicate_rows": int(metrics_row["duplicate_rows"]),
+    }
     failed = sorted(r["check_name"] for r in quality.quality_gate(stored).collect())
     stop_if("checks")
     if failed:
@@ -142,7 +145,7 @@ def full_refresh(
     fact = wh.table("fact_sales")
     outcome.export_path = partitioned_export(fact, store.exports_root, source_version)
     stop_if("export")
-    exported = spark.read.parquet(outcome.export_path).count()
+    exported = export_read_back(outcome.export_path, spark).count()
     object_counts = {
         "raw.retail_lines": outcome.counts["raw_rows"],
         "staging.valid_sales": outcome.counts["clean_rows"],
@@ -179,8 +182,9 @@ def _fail(store, outcome, clock, source_hash, source_path, message, keep_counts=
 
 def warehouse_health(wh: Warehouse, raw: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """The seven checks over stored tables, with PASS or FAIL; writes nothing."""
-    return quality.health_status(_suite_for(wh, thresholds, feed_columns(raw)))
+    return quality.health_status(quality.quality_suite(_metrics_for(wh, feed_columns(raw)), thresholds))
 
 
 def export_read_back(path: str, spark: SparkSession) -> DataFrame:
-    return with_partition_types(spark.read.parquet(path))
+    """The exported fact table read back with its declared schema."""
+    return spark.read.schema(STORED_SCHEMAS["fact_sales"]).parquet(path)

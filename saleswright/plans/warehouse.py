@@ -2,7 +2,8 @@
 
 Layout of one build folder:
 
-    staging/typed_sales/layer=invalid|duplicate|valid   every typed line, routed once
+    staging/typed_sales                                 every typed line with its rejection reason
+    staging/deduplicated/layer=valid|duplicate          valid lines marked first or later copy
     quarantine/invalid_sales                            lines breaking a rule, with reasons
     quarantine/duplicate_sales                          later copies of valid lines
     staging/valid_sales                                 first copies with outlier flags
@@ -11,7 +12,10 @@ Layout of one build folder:
     cache/daily_sales_summary
 
 Each step reads the previous step's stored table, so no stage is computed
-twice and a lost executor costs only the tasks of the current step.
+twice and a lost executor costs only the tasks of the current step. The
+typed table is written first: parsing is the costliest per-row work, and
+deduplication needs the typed lines twice (to find first copies and to
+mark them), so both read the stored columns instead of parsing again.
 """
 
 from __future__ import annotations
@@ -22,11 +26,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleswright.operators import cleaning, star
-from saleswright.schemas import FACT_COLUMNS, INVALID_COLUMNS, TYPED_COLUMNS, VALID_COLUMNS
+from saleswright.schemas import INVALID_COLUMNS, STORED_SCHEMAS, TYPED_COLUMNS, VALID_COLUMNS
 from saleswright.sinks import write_table
 
 TABLE_LAYERS = {
     "typed_sales": "staging",
+    "deduplicated": "staging",
     "invalid_sales": "quarantine",
     "duplicate_sales": "quarantine",
     "valid_sales": "staging",
@@ -41,16 +46,6 @@ TABLE_LAYERS = {
 STAR_TABLES = ["dim_product", "dim_customer", "dim_date", "dim_invoice", "fact_sales", "daily_sales_summary"]
 
 
-def with_partition_types(fact: DataFrame) -> DataFrame:
-    """Partition folders read back as int; the fact schema has them as bigint."""
-    return fact.select(
-        *[
-            F.col(c).cast("long").alias(c) if c in ("partition_year", "partition_month") else F.col(c)
-            for c in FACT_COLUMNS
-        ]
-    )
-
-
 @dataclass
 class Warehouse:
     """The stored tables of one build."""
@@ -63,34 +58,39 @@ class Warehouse:
         return f"{self.root}/{TABLE_LAYERS[name]}/{name}"
 
     def table(self, name: str) -> DataFrame:
-        df = self.spark.read.parquet(self.path(name))
-        if name == "fact_sales":
-            df = with_partition_types(df)
-        return df
+        reader = self.spark.read
+        if name in STORED_SCHEMAS:
+            reader = reader.schema(STORED_SCHEMAS[name])
+        return reader.parquet(self.path(name))
 
     def routed(self) -> DataFrame:
-        """Typed lines with rejection_reason and layer."""
-        return self.table("typed_sales")
+        """Every typed line with rejection_reason and layer."""
+        invalid = self.table("invalid_sales").withColumn("layer", F.lit(cleaning.LAYER_INVALID))
+        valid = self.table("deduplicated").withColumn("rejection_reason", F.lit(""))
+        return invalid.unionByName(valid.select(*invalid.columns))
 
     def typed_sales(self) -> DataFrame:
-        return self.routed().select(*TYPED_COLUMNS)
+        return self.table("typed_sales").select(*TYPED_COLUMNS)
 
 
 def build_layers(feed: DataFrame, root: str) -> Warehouse:
-    """Type, route, quarantine, deduplicate and flag outliers; store each layer."""
+    """Type, quarantine, deduplicate and flag outliers; store each layer."""
     spark = feed.sparkSession
     wh = Warehouse(spark, root)
-    routed = cleaning.route(cleaning.typed_sales(feed))
-    routed = write_table(routed, wh.path("typed_sales"), partition_by=["layer"])
+    reasoned = cleaning.with_rejection_reason(cleaning.typed_sales(feed))
+    write_table(reasoned, wh.path("typed_sales"))
+    typed = wh.table("typed_sales")
+    write_table(typed.where(F.col("rejection_reason") != "").select(*INVALID_COLUMNS), wh.path("invalid_sales"))
+
+    valid_lines = typed.where(F.col("rejection_reason") == "")
+    marked = cleaning.mark_layers(valid_lines, cleaning.first_copies(valid_lines))
+    write_table(marked.drop("rejection_reason"), wh.path("deduplicated"), partition_by=["layer"])
+    deduplicated = wh.table("deduplicated")
     write_table(
-        routed.where(F.col("layer") == cleaning.LAYER_INVALID).select(*INVALID_COLUMNS),
-        wh.path("invalid_sales"),
-    )
-    write_table(
-        routed.where(F.col("layer") == cleaning.LAYER_DUPLICATE).select(*TYPED_COLUMNS),
+        deduplicated.where(F.col("layer") == cleaning.LAYER_DUPLICATE).select(*TYPED_COLUMNS),
         wh.path("duplicate_sales"),
     )
-    deduped = routed.where(F.col("layer") == cleaning.LAYER_VALID).select(*TYPED_COLUMNS)
+    deduped = deduplicated.where(F.col("layer") == cleaning.LAYER_VALID).select(*TYPED_COLUMNS)
     thresholds = cleaning.outlier_thresholds(deduped)
     valid = cleaning.flag_outliers(deduped, thresholds).select(*VALID_COLUMNS)
     write_table(valid, wh.path("valid_sales"))
@@ -105,11 +105,12 @@ def build_star(wh: Warehouse) -> Warehouse:
     customers = write_table(star.dim_customer(valid), wh.path("dim_customer"))
     dates = write_table(star.dim_date(valid), wh.path("dim_date"))
     invoices = write_table(star.dim_invoice(valid), wh.path("dim_invoice"))
-    fact = write_table(
+    write_table(
         star.fact_sales(valid, products, customers, invoices),
         wh.path("fact_sales"),
         partition_by=["partition_year", "partition_month"],
     )
+    fact = wh.table("fact_sales")
     write_table(star.daily_sales_summary(fact, dates), wh.path("daily_sales_summary"))
     return wh
 

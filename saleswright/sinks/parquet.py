@@ -11,12 +11,18 @@ from saleswright.session import shuffle_partitions
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Replace the table at ``path`` and return it read back from storage."""
+    """Replace the table at ``path`` and return it read back from storage.
+
+    The read uses the written schema (partition columns last, as stored),
+    so an empty table reads back with its columns and types.
+    """
     writer = df.write.mode("overwrite").option("compression", "zstd")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
+    parts = list(partition_by or [])
+    if parts:
+        writer = writer.partitionBy(*parts)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    fields = [f for f in df.schema.fields if f.name not in parts] + [df.schema[p] for p in parts]
+    return df.sparkSession.read.schema(StructType(fields)).parquet(path)
 
 
 def append_table(df: DataFrame, path: str) -> None:

@@ -69,6 +69,17 @@ def year_net_sales(fact: DataFrame, dates: DataFrame, year: int = 2011) -> DataF
     )
 
 
+def plan_text(df: DataFrame, mode: str = "formatted") -> str:
+    """The text ``DataFrame.explain`` prints for ``df``."""
+    import contextlib
+    import io
+
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        df.explain(mode=mode)
+    return buffer.getvalue()
+
+
 def sales_date_range(fact: DataFrame) -> DataFrame:
     return fact.agg(
         F.min("invoice_ts").alias("first_invoice_ts"), F.max("invoice_ts").alias("last_invoice_ts")

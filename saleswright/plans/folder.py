@@ -203,6 +203,11 @@ def year_net_sales(spark, folder, year: int = 2011):
     return reports.year_net_sales(wh.table("fact_sales"), wh.table("dim_date"), year)
 
 
+def year_net_sales_plan(spark, folder, year: int = 2011, mode: str = "formatted") -> str:
+    """The execution plan of the yearly report, as text."""
+    return reports.plan_text(year_net_sales(spark, folder, year), mode)
+
+
 def sales_date_range(spark, folder):
     return reports.sales_date_range(built(spark, folder).table("fact_sales"))
 

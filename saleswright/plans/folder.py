@@ -483,3 +483,30 @@ def landing_full_refresh(spark, folder, store_root: str | None = None, clock: da
 
 
 __all__ = [name for name in dir() if not name.startswith("_")]
+
+
+# ------------------------------------------------------------ streaming
+
+
+def streaming_daily_sales(spark, folder):
+    """Stream the folder's feed table into the daily summary and return the summary."""
+    from saleswright.streaming import daily_sales
+
+    work = new_work_dir(spark, "stream-daily")
+    query = daily_sales.start(
+        spark, folder, f"{work}/summary", f"{work}/checkpoint", file_pattern=f"{FEED}.parquet"
+    )
+    query.awaitTermination()
+    return daily_sales.read_summary(spark, f"{work}/summary")
+
+
+def streaming_landing_ingest(spark, folder):
+    """Stream the folder's landing-file table into the raw feed and return the feed."""
+    from saleswright.streaming import landing as landing_stream
+
+    work = new_work_dir(spark, "stream-landing")
+    query = landing_stream.start(
+        spark, folder, f"{work}/out", f"{work}/checkpoint", file_pattern="landing_files.parquet"
+    )
+    query.awaitTermination()
+    return landing_stream.read_feed(spark, f"{work}/out")

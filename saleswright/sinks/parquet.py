@@ -29,7 +29,7 @@ def append_table(df: DataFrame, path: str) -> None:
     df.write.mode("append").option("compression", "zstd").parquet(path)
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The table at ``path``, or an empty one with ``schema`` if none exists yet."""
     try:
         return spark.read.schema(schema).parquet(path)

@@ -63,17 +63,15 @@ _SPECIAL_SOURCES, _SPECIAL_TARGETS = _multi_char_upper_table()
 _SPECIAL_BODY = _as_ranges(_SPECIAL_SOURCES)
 _SPECIAL_CLASS = "[" + _SPECIAL_BODY + "]"
 _RUNS = _SPECIAL_CLASS + "|[^" + _SPECIAL_BODY + "]+"
-# Every special character lies at or above U+00DF; most text has none.
-_MAY_HAVE_SPECIAL = "[^\\x00-\\xDE]"
-
-
 def has_special(col: Column) -> Column:
     """True when the value holds a character whose full upper case is longer.
 
-    A single negated range rules out almost every value before the exact
-    class is tried.
+    Every such character is outside ASCII, and a value whose character
+    count equals its byte count is pure ASCII, so almost every value is
+    ruled out without a regular expression.
     """
-    return F.coalesce(col.rlike(_MAY_HAVE_SPECIAL) & col.rlike(_SPECIAL_CLASS), F.lit(False))
+    non_ascii = F.length(col) != F.octet_length(col)
+    return F.coalesce(non_ascii & col.rlike(_SPECIAL_CLASS), F.lit(False))
 
 
 def upper_special(col: Column) -> Column:
@@ -93,14 +91,9 @@ def upper_special(col: Column) -> Column:
     return F.array_join(fixed, "")
 
 
-# Characters that upper-casing can change: a-z and everything from U+00B5
-# on. Values with none of them (most codes) skip the case mapping.
-_MAY_CHANGE_CASE = "[^\\x00-\\x60\\x7B-\\xB4]"
-
-
 def upper_common(col: Column) -> Column:
-    """Spark's ``upper``, skipped for values it cannot change."""
-    return F.when(col.rlike(_MAY_CHANGE_CASE), F.upper(col)).otherwise(col)
+    """Spark's ``upper``, right for every value without a special character."""
+    return F.upper(col)
 
 
 def upper_single(col: Column) -> Column:

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from saleswright.session import new_work_dir, shuffle_partitions
+from saleswright.session import new_work_dir
 
 _PART = "_range_part"
 _POS = "_range_pos"
@@ -24,8 +24,10 @@ _POS = "_range_pos"
 def _ranged(df: DataFrame, order: list[Column], purpose: str) -> DataFrame:
     """Range-partition, sort within partitions, tag partition and position, write."""
     spark = df.sparkSession
+    # No explicit count: spark.sql.shuffle.partitions sets it and adaptive
+    # execution may merge small neighbouring ranges, which keeps the order.
     tagged = (
-        df.repartitionByRange(shuffle_partitions(spark), *order)
+        df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_POS, F.monotonically_increasing_id())

@@ -466,6 +466,12 @@ def csv_scan_raw(spark, folder):
     return records
 
 
+def rejected_files(spark, folder):
+    """Landed files the ingest rejects, with the reason: schema_drift, invalid_utf8 or field_count."""
+    _, _, rejected = landing.landing_ingest(_landing(spark, folder))
+    return rejected
+
+
 def landing_ingest(spark, folder):
     feed, _, _ = landing.landing_ingest(_landing(spark, folder))
     return feed

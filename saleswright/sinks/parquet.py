@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from saleswright.session import shuffle_partitions
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -50,7 +49,6 @@ def partitioned_export(fact: DataFrame, export_root: str, version: str) -> str:
     """
     target = f"{export_root.rstrip('/')}/sales/version={version}"
     spread = fact.repartitionByRange(
-        shuffle_partitions(fact.sparkSession),
         "partition_year",
         "partition_month",
         "date_key",

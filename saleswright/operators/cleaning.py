@@ -1,8 +1,8 @@
 """Typing, validation, routing and deduplication of feed lines.
 
-The feed is routed once: every line is typed, gets its rejection reason,
-and the valid lines get a first-copy marker. Invalid, duplicate and clean
-lines are then three filters of that one routed table.
+Every line is typed and gets its rejection reason; valid lines get a
+first-copy marker from a grouped minimum matched back on the ordinal.
+Invalid, duplicate and clean lines are then filters of the routed lines.
 """
 
 from __future__ import annotations
@@ -193,7 +193,8 @@ def layer_counts(raw: DataFrame, routed: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- outliers
 
-QUANTILE = 0.99
+# Outliers lie strictly above this percentile of their column.
+OUTLIER_PERCENTILE = 99
 
 
 @dataclass(frozen=True)
@@ -228,7 +229,7 @@ def outlier_thresholds(deduped: DataFrame) -> OutlierThresholds:
             )
         )
     )
-    stats = {r["measure"]: r for r in quantile_neighbours(values, "measure", "v", 99).collect()}
+    stats = {r["measure"]: r for r in quantile_neighbours(values, "measure", "v", OUTLIER_PERCENTILE).collect()}
     if "quantity" not in stats or "price" not in stats:
         return OutlierThresholds(None, None, None, None)
     q, p = stats["quantity"], stats["price"]

@@ -149,7 +149,7 @@ def full_refresh(
     object_counts = {
         "raw.retail_lines": outcome.counts["raw_rows"],
         "staging.valid_sales": outcome.counts["clean_rows"],
-        "warehouse.fact_sales": fact.count(),
+        "warehouse.fact_sales": int(metrics_row["fact_rows"]),
         "data/exports/sales": exported,
     }
     store.record_lineage(history.lineage_rows(spark, run_id, object_counts, clock))

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for queries whose result SQL can state.
+"""Result SQL (DuckDB dialect) for queries whose result SQL can state.
 
 Each ``sql/<query>.sql`` file states one query's result over the input
 tables registered as views under their names; shared steps live in

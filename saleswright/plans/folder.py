@@ -64,42 +64,52 @@ def _now() -> datetime:
 
 
 def standardize_text(spark, folder):
+    """Per feed line: invoice number, stock code and description trimmed and upper-cased; country trimmed, 'Unknown' when blank."""
     return cleaning.standardize_text(_raw(spark, folder))
 
 
 def safe_cast(spark, folder):
+    """Per feed line: quantity, invoice time, unit price and customer id parsed, NULL where the text is not accepted."""
     return cleaning.safe_cast(_raw(spark, folder))
 
 
 def classify_transaction(spark, folder):
+    """Per feed line: 'RETURN' for a credit invoice or a negative quantity, else 'SALE'."""
     return _typed(spark, folder).select("source_row_number", "transaction_type")
 
 
 def line_amount(spark, folder):
+    """Per feed line: quantity times unit price as decimal(18,4), NULL when either is missing."""
     return _typed(spark, folder).select("source_row_number", "line_amount")
 
 
 def typed_sales(spark, folder):
+    """Every feed line with cleaned text, parsed values, transaction type and amount."""
     return _typed(spark, folder)
 
 
 def rejection_reasons(spark, folder):
+    """Per feed line: the names of the broken validation rules joined by ';', or ''."""
     return cleaning.with_rejection_reason(_typed(spark, folder)).select("source_row_number", "rejection_reason")
 
 
 def quarantine_invalid(spark, folder):
+    """Typed lines breaking at least one rule, with their rejection reason."""
     return cleaning.quarantine_invalid(_routed(spark, folder))
 
 
 def dedup_keep_first(spark, folder):
+    """The first delivered copy of each group of valid typed lines."""
     return cleaning.dedup_keep_first(_routed(spark, folder))
 
 
 def quarantine_duplicates(spark, folder):
+    """Every later copy of a valid typed line."""
     return cleaning.quarantine_duplicates(_routed(spark, folder))
 
 
 def layer_routing(spark, folder):
+    """Per feed line: its layer (invalid, duplicate or valid) and, for invalid lines, the reason."""
     routed = _routed(spark, folder)
     return routed.select(
         "source_row_number",
@@ -109,14 +119,17 @@ def layer_routing(spark, folder):
 
 
 def layer_counts(spark, folder):
+    """Row counts of the raw feed and of the clean, rejected and duplicate layers."""
     return cleaning.layer_counts(_raw(spark, folder), _routed(spark, folder))
 
 
 def approx_outlier_thresholds(spark, folder):
+    """Estimated 99th percentiles of |quantity| and unit price from mergeable sketches."""
     return reports.approx_outlier_thresholds(cleaning.dedup_keep_first(_routed(spark, folder)))
 
 
 def approx_daily_invoice_count(spark, folder):
+    """Per date with clean lines: an estimate of its distinct invoices."""
     valid = cleaning.with_rejection_reason(_typed(spark, folder)).where(F.col("rejection_reason") == "")
     return reports.approx_daily_invoice_count(valid)
 
@@ -125,47 +138,58 @@ def approx_daily_invoice_count(spark, folder):
 
 
 def outlier_thresholds(spark, folder):
+    """The exact interpolated 99th percentiles that decide the outlier flags."""
     wh = built(spark, folder)
     return cleaning.thresholds_frame(spark, wh.thresholds)
 
 
 def flag_outliers(spark, folder):
+    """Per clean line: its quantity and price outlier flags."""
     return built(spark, folder).table("valid_sales").select("source_row_number", "quantity_outlier", "price_outlier")
 
 
 def valid_sales(spark, folder):
+    """The clean staging table: first copies of valid lines with outlier flags."""
     return built(spark, folder).table("valid_sales").select(*VALID_COLUMNS)
 
 
 def sales_key(spark, folder):
+    """Per clean line: the SHA-256 text key of ordinal, invoice, stock code and time."""
     return star.sales_keys(built(spark, folder).table("valid_sales"))
 
 
 def calendar_keys(spark, folder):
+    """Per clean line: the yyyymmdd date key and the export partition year and month."""
     return star.calendar_keys(built(spark, folder).table("valid_sales"))
 
 
 def dim_product(spark, folder):
+    """The product dimension: one row per stock code with its most frequent description."""
     return built(spark, folder).table("dim_product")
 
 
 def dim_customer(spark, folder):
+    """The customer dimension: known customers with their most frequent country, and Unknown."""
     return built(spark, folder).table("dim_customer")
 
 
 def dim_date(spark, folder):
+    """The date dimension: one row per date with clean lines, with calendar attributes."""
     return built(spark, folder).table("dim_date")
 
 
 def dim_invoice(spark, folder):
+    """The invoice dimension: one row per invoice with its earliest time and largest customer id."""
     return built(spark, folder).table("dim_invoice")
 
 
 def fact_sales(spark, folder):
+    """The sales fact table at line grain with surrogate keys, measures and flags."""
     return built(spark, folder).table("fact_sales")
 
 
 def daily_sales_summary(spark, folder):
+    """Per date: distinct invoices, gross sales, signed returns and net sales."""
     return built(spark, folder).table("daily_sales_summary")
 
 
@@ -185,20 +209,24 @@ def star_schema_build(spark, folder):
 
 
 def monthly_net_sales(spark, folder):
+    """Net sales per calendar month from the daily summary, rounded to cents."""
     return reports.monthly_net_sales(built(spark, folder).table("daily_sales_summary"))
 
 
 def top_products(spark, folder):
+    """The ten products with the highest gross (SALE-only) sales."""
     wh = built(spark, folder)
     return reports.top_products(wh.table("fact_sales"), wh.table("dim_product"))
 
 
 def country_net_sales(spark, folder):
+    """Net sales per canonical customer country, highest first."""
     wh = built(spark, folder)
     return reports.country_net_sales(wh.table("fact_sales"), wh.table("dim_customer"))
 
 
 def year_net_sales(spark, folder, year: int = 2011):
+    """One year's unrounded net sales per month, from the fact table."""
     wh = built(spark, folder)
     return reports.year_net_sales(wh.table("fact_sales"), wh.table("dim_date"), year)
 
@@ -209,10 +237,12 @@ def year_net_sales_plan(spark, folder, year: int = 2011, mode: str = "formatted"
 
 
 def sales_date_range(spark, folder):
+    """The earliest and latest invoice times of the fact table."""
     return reports.sales_date_range(built(spark, folder).table("fact_sales"))
 
 
 def dimension_counts(spark, folder):
+    """Row counts of the four dimensions in one row."""
     wh = built(spark, folder)
     return reports.dimension_counts(
         wh.table("dim_product"), wh.table("dim_customer"), wh.table("dim_invoice"), wh.table("dim_date")
@@ -220,18 +250,22 @@ def dimension_counts(spark, folder):
 
 
 def sales_and_returns(spark, folder):
+    """Line counts and rounded amounts of sales and of returns."""
     return reports.sales_and_returns(built(spark, folder).table("fact_sales"))
 
 
 def unknown_customer_facts(spark, folder):
+    """Fact lines that belong to no known customer."""
     return reports.unknown_customer_facts(built(spark, folder).table("fact_sales"))
 
 
 def outlier_counts(spark, folder):
+    """Fact lines flagged as quantity outliers and as price outliers."""
     return reports.outlier_counts(built(spark, folder).table("fact_sales"))
 
 
 def key_uniqueness(spark, folder):
+    """The fact row count beside its number of distinct sales keys."""
     return reports.key_uniqueness(built(spark, folder).table("fact_sales"))
 
 
@@ -243,10 +277,12 @@ def _markers(wh: Warehouse) -> DataFrame:
 
 
 def orphan_rows(spark, folder):
+    """Per dimension: fact lines whose key finds no dimension row."""
     return reports.orphan_rows(_markers(built(spark, folder)))
 
 
 def foreign_key_audit(spark, folder):
+    """Fact lines missing any of their four dimensions, each counted once."""
     return reports.foreign_key_audit(_markers(built(spark, folder)))
 
 
@@ -254,6 +290,7 @@ def foreign_key_audit(spark, folder):
 
 
 def quality_suite(spark, folder, thresholds: quality.Thresholds = quality.Thresholds()):
+    """The seven data-quality checks of the built warehouse."""
     wh = built(spark, folder)
     metrics = quality.build_metrics(
         _raw(spark, folder), wh.routed(), wh.table("fact_sales"), wh.table("dim_product"),
@@ -263,44 +300,54 @@ def quality_suite(spark, folder, thresholds: quality.Thresholds = quality.Thresh
 
 
 def source_has_rows(spark, folder):
+    """The check that the raw feed holds at least the minimum number of rows."""
     return quality.single_check(quality_suite(spark, folder), "source_has_rows")
 
 
 def valid_rows_exist(spark, folder):
+    """The check that enough clean, first-copy lines remain."""
     return quality.single_check(quality_suite(spark, folder), "valid_rows_exist")
 
 
 def rejected_row_percentage(spark, folder):
+    """The warning check on the share of rejected feed lines."""
     return quality.single_check(quality_suite(spark, folder), "rejected_row_percentage")
 
 
 def duplicate_row_percentage(spark, folder):
+    """The warning check on the share of later copies."""
     return quality.single_check(quality_suite(spark, folder), "duplicate_row_percentage")
 
 
 def product_referential_integrity(spark, folder):
+    """The check that every fact product key resolves."""
     return quality.single_check(quality_suite(spark, folder), "product_referential_integrity")
 
 
 def date_referential_integrity(spark, folder):
+    """The check that every fact date key resolves."""
     return quality.single_check(quality_suite(spark, folder), "date_referential_integrity")
 
 
 def fact_row_reconciliation(spark, folder):
+    """The check that the fact table has as many rows as the clean table."""
     return quality.single_check(quality_suite(spark, folder), "fact_row_reconciliation")
 
 
 def quality_gate(spark, folder):
+    """Failed CRITICAL checks; no rows means the run may go on."""
     return quality.quality_gate(quality_suite(spark, folder))
 
 
 def quality_history(spark, folder, run_id: str | None = None, checked_at: datetime | None = None):
+    """The suite's seven rows stamped with a run id and one check time, ready to append."""
     checked_at = checked_at or _now()
     run_id = run_id or job.new_run_id(checked_at)
     return history.quality_history(quality_suite(spark, folder), run_id, checked_at)
 
 
 def warehouse_health(spark, folder):
+    """The seven checks over the stored warehouse with PASS or FAIL; writes nothing."""
     return job.warehouse_health(built(spark, folder), _feed(spark, folder))
 
 
@@ -308,26 +355,32 @@ def warehouse_health(spark, folder):
 
 
 def run_ledger(spark, folder):
+    """Latest state of every run rebuilt from its start and end events."""
     return history.run_ledger(read_table(spark, folder, "run_events"))
 
 
 def version_upsert(spark, folder):
+    """One row per source version: first arrival's path and size, first and last sighting."""
     return history.version_upsert(read_table(spark, folder, "version_arrivals"))
 
 
 def critical_failure_count(spark, folder):
+    """Failed CRITICAL checks over the whole check history."""
     return history.critical_failure_count(read_table(spark, folder, "check_results"))
 
 
 def quality_report(spark, folder):
+    """One report per run listing all its checks by name."""
     return history.quality_report(read_table(spark, folder, "check_results"))
 
 
 def quality_alerts(spark, folder):
+    """One alert row per run with a failed check, listing the failed checks."""
     return history.quality_alerts(read_table(spark, folder, "check_results"))
 
 
 def quality_trend(spark, folder):
+    """The check history with each run's start time, newest run first."""
     return history.quality_trend(read_table(spark, folder, "check_results"), read_table(spark, folder, "run_events"))
 
 
@@ -343,6 +396,7 @@ def feed_fingerprint(spark: SparkSession, folder: str) -> str:
 
 
 def full_refresh(spark, folder, store_root: str | None = None, run_id: str | None = None, clock: datetime | None = None):
+    """Run the whole job on the folder's feed into a new store and return the run summary."""
     clock = clock or _now()
     run_id = run_id or job.new_run_id(clock)
     digest = feed_fingerprint(spark, folder)
@@ -355,6 +409,7 @@ def full_refresh(spark, folder, store_root: str | None = None, run_id: str | Non
 
 
 def lineage_audit(spark, folder):
+    """Run the job and return the three lineage edges it recorded, with row counts."""
     clock = _now()
     store = Store(spark, new_work_dir(spark, "store"))
     summary = full_refresh(spark, folder, store.root, clock=clock).first()
@@ -364,6 +419,7 @@ def lineage_audit(spark, folder):
 
 
 def partitioned_export(spark, folder):
+    """Export the fact table for the feed's version and read the export back."""
     from saleswright.sinks import partitioned_export as export
 
     wh = built(spark, folder)
@@ -454,14 +510,17 @@ def _landing(spark, folder):
 
 
 def schema_drift_check(spark, folder):
+    """Per landed file: its header line and whether it matches the eight-column contract."""
     return landing.schema_drift_check(_landing(spark, folder))
 
 
 def source_fingerprint(spark, folder):
+    """Per landed file: SHA-256 of its bytes, the 12-digit version and the size."""
     return landing.source_fingerprint(_landing(spark, folder))
 
 
 def csv_scan_raw(spark, folder):
+    """The records of every header-checked landed file, numbered within the file."""
     records, _ = landing.csv_scan_raw(_landing(spark, folder))
     return records
 
@@ -473,15 +532,18 @@ def rejected_files(spark, folder):
 
 
 def landing_ingest(spark, folder):
+    """The raw feed from the landing zone: accepted distinct files, numbered in delivery order."""
     feed, _, _ = landing.landing_ingest(_landing(spark, folder))
     return feed
 
 
 def raw_snapshot(spark, folder, archive_root: str | None = None, clock: datetime | None = None):
+    """Archive each new source version once and return the manifest."""
     return landing.raw_snapshot(_landing(spark, folder), archive_root or new_work_dir(spark, "archive"), clock or _now())
 
 
 def landing_full_refresh(spark, folder, store_root: str | None = None, clock: datetime | None = None):
+    """Run the whole job from the landing zone into a new store and return the run summary."""
     from saleswright.plans.landing_job import landing_full_refresh as run
 
     store = Store(spark, store_root or new_work_dir(spark, "store"))

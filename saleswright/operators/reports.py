@@ -60,6 +60,7 @@ def year_net_sales(fact: DataFrame, dates: DataFrame, year: int = 2011) -> DataF
     stored partitioned by year and month is pruned to that year.
     """
     in_year = fact.where(F.col("partition_year") == year).select("date_key", "line_amount")
+    # At most 366 rows: one per day of the year.
     days = dates.where(F.col("year") == year).select("date_key", "year", "month")
     return (
         in_year.join(F.broadcast(days), "date_key")

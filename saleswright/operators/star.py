@@ -33,7 +33,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
-def _most_frequent(counts: DataFrame, key: str, value, count_col: str = "_n") -> DataFrame:
+def most_frequent(counts: DataFrame, key: str, value, count_col: str = "_n") -> DataFrame:
     """Per key, the value with the highest count; ties go to the smallest value.
 
     ``min`` over (−count, value) structs is an ordinary aggregate, so no
@@ -53,7 +53,7 @@ def dim_product(valid: DataFrame) -> DataFrame:
     """
     counts = valid.groupBy("stock_code", "description").agg(F.count(F.lit(1)).alias("_n"))
     shown = F.coalesce(F.col("description"), F.lit(UNKNOWN_PRODUCT))
-    best = _most_frequent(counts, "stock_code", shown).withColumnRenamed("value", "description")
+    best = most_frequent(counts, "stock_code", shown).withColumnRenamed("value", "description")
     return dense_keys(best, "stock_code", "product_key").select(
         "product_key", "stock_code", "description"
     )
@@ -66,7 +66,7 @@ def dim_customer(valid: DataFrame) -> DataFrame:
         .groupBy("customer_id", "country")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    best = _most_frequent(counts, "customer_id", F.col("country")).withColumnRenamed(
+    best = most_frequent(counts, "customer_id", F.col("country")).withColumnRenamed(
         "value", "country"
     )
     keyed = dense_keys(best, "customer_id", "customer_key").select(
@@ -196,7 +196,7 @@ def daily_sales_summary(fact: DataFrame, dates: DataFrame) -> DataFrame:
     """Per date: distinct invoices, gross sales, signed returns and net sales.
 
     The fact table is aggregated on date_key first; only the per-day rows
-    meet the (small) date dimension. invoice_key stands for invoice_no one
+    meet the date dimension, broadcast after its row count is checked. invoice_key stands for invoice_no one
     to one, so the distinct count needs no invoice join.
     """
     amount = F.col("line_amount")
@@ -206,7 +206,8 @@ def daily_sales_summary(fact: DataFrame, dates: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("transaction_type") == "RETURN", amount).otherwise(F.lit(0))).alias("returns"),
         F.sum(amount).alias("net_sales"),
     )
-    return per_day.join(F.broadcast(dates.select("date_key", "full_date", "year", "month")), "date_key").select(
+    days = bounded_broadcast(dates.select("date_key", "full_date", "year", "month"))
+    return per_day.join(days, "date_key").select(
         "full_date",
         "year",
         "month",

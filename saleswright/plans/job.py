@@ -12,7 +12,9 @@ Order of a run:
  7. record three lineage edges and the SUCCESS event with the layer counts.
 
 The run id, source version and clock are parameters, so the same input and
-parameters give the same tables and history.
+parameters give the same tables and history. A run restarted with the same
+run id and source version reuses the layers and star schema it had already
+stored, and its history appends skip what was already recorded.
 """
 
 from __future__ import annotations
@@ -48,6 +50,10 @@ class StopRequested(RuntimeError):
     """Raised when a run is stopped after a named step."""
 
 
+class SchemaDriftError(RuntimeError):
+    """The feed's columns do not match the eight-column contract."""
+
+
 def new_run_id(clock: datetime) -> str:
     """UTC start time and eight random hex digits."""
     return clock.astimezone(timezone.utc).strftime("%Y%m%dT%H%M%SZ") + "-" + uuid.uuid4().hex[:8]
@@ -93,8 +99,14 @@ def full_refresh(
     file_bytes: int = 0,
     thresholds: Thresholds = Thresholds(),
     stop_after: str | None = None,
+    raise_on_failure: bool = False,
 ) -> RunOutcome:
-    """Run the whole job on ``feed`` (ordinal and eight text columns)."""
+    """Run the whole job on ``feed`` (ordinal and eight text columns).
+
+    A failed run is recorded and returned with status FAILED; with
+    ``raise_on_failure`` it raises ``DataQualityError`` (failed checks) or
+    ``SchemaDriftError`` (feed columns) after everything is recorded.
+    """
     spark = feed.sparkSession
     source_hash = source_hash or source_version
     outcome = RunOutcome(run_id, history.STATUS_RUNNING, source_version)
@@ -109,12 +121,22 @@ def full_refresh(
 
     drift = feed_drift(feed)
     if drift:
-        return _fail(store, outcome, clock, source_hash, source_path, "Schema drift detected: " + "; ".join(drift))
+        _fail(store, outcome, clock, source_hash, source_path, "Schema drift detected: " + "; ".join(drift))
+        if raise_on_failure:
+            raise SchemaDriftError(outcome.error)
+        return outcome
 
     raw = feed_columns(feed)
-    wh = build_layers(raw, store.build_root(run_id))
+    done = store.completed_steps(run_id, source_version)
+    if "layers" in done:
+        wh = Warehouse(spark, store.build_root(run_id))
+    else:
+        wh = build_layers(raw, store.build_root(run_id))
+        store.mark_step(run_id, "layers", source_version, clock)
     stop_if("layers")
-    build_star(wh)
+    if "star" not in done:
+        build_star(wh)
+        store.mark_step(run_id, "star", source_version, clock)
     outcome.warehouse = wh
     stop_if("star")
 
@@ -137,10 +159,13 @@ def full_refresh(
     failed = sorted(r["check_name"] for r in quality.quality_gate(stored).collect())
     stop_if("checks")
     if failed:
-        return _fail(
+        _fail(
             store, outcome, clock, source_hash, source_path,
             f"Critical quality checks failed: {failed}", keep_counts=True,
         )
+        if raise_on_failure:
+            raise quality.DataQualityError(outcome.error)
+        return outcome
 
     fact = wh.table("fact_sales")
     outcome.export_path = partitioned_export(fact, store.exports_root, source_version)

@@ -137,5 +137,20 @@ class Store:
     def record_checks(self, results: DataFrame) -> None:
         self.append_once(results, self.checks_path, CHECK_RESULT_SCHEMA, ["run_id", "check_name"])
 
+    def mark_step(self, run_id: str, step: str, source_version: str, at) -> None:
+        """Record that ``step`` of the run's build is stored completely."""
+        row = self.spark.createDataFrame(
+            [(step, source_version, at)], "step string, source_version string, completed_at timestamp"
+        )
+        row.write.mode("overwrite").parquet(f"{self.build_root(run_id)}/_steps/{step}")
+
+    def completed_steps(self, run_id: str, source_version: str) -> set[str]:
+        """Build steps of the run already stored for this source version."""
+        marks = read_or_empty(
+            self.spark, f"{self.build_root(run_id)}/_steps/*",
+            "step string, source_version string, completed_at timestamp",
+        )
+        return {r["step"] for r in marks.where(F.col("source_version") == source_version).collect()}
+
     def record_lineage(self, rows: DataFrame) -> None:
         self.append_once(rows, self.lineage_path, LINEAGE_SCHEMA, ["run_id", "target_object"])

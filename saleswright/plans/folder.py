@@ -451,14 +451,15 @@ def repeat_run_history(spark, folder):
 
 
 def _fingerprints(store: Store, outcome: job.RunOutcome) -> dict:
+    """Fingerprints of every table of a run's build and of its export, in one job."""
     from saleswright.plans.warehouse import TABLE_LAYERS
-    from saleswright.sinks import table_fingerprint
+    from saleswright.sinks import table_fingerprints
 
     wh = Warehouse(store.spark, store.build_root(outcome.run_id))
-    prints = {name: tuple(table_fingerprint(wh.table(name)).first()) for name in TABLE_LAYERS}
+    tables = {name: wh.table(name) for name in TABLE_LAYERS}
     if outcome.export_path:
-        prints["export"] = tuple(table_fingerprint(job.export_read_back(outcome.export_path, store.spark)).first())
-    return prints
+        tables["export"] = job.export_read_back(outcome.export_path, store.spark)
+    return table_fingerprints(tables)
 
 
 def resume_after_stop(spark, folder):
@@ -489,17 +490,16 @@ def resume_after_stop(spark, folder):
 
 
 def _history_prints(store: Store) -> dict:
-    from saleswright.sinks import table_fingerprint
-
-    return {
-        name: tuple(table_fingerprint(df).first())
-        for name, df in [
-            ("run_events", store.run_events()),
-            ("dataset_versions", store.dataset_versions()),
-            ("check_results", store.check_results()),
-            ("lineage", store.lineage()),
-        ]
-    }
+    from saleswright.sinks import table_fingerprints
+
+    return table_fingerprints(
+        {
+            "run_events": store.run_events(),
+            "dataset_versions": store.dataset_versions(),
+            "check_results": store.check_results(),
+            "lineage": store.lineage(),
+        }
+    )
 
 
 # ------------------------------------------------------------ landing zone

@@ -5,6 +5,7 @@ from saleswright.sinks.parquet import (
     partitioned_export,
     read_or_empty,
     table_fingerprint,
+    table_fingerprints,
     write_table,
 )
 from saleswright.sinks.json import append_json_lines, write_json_documents
@@ -14,6 +15,7 @@ __all__ = [
     "partitioned_export",
     "read_or_empty",
     "table_fingerprint",
+    "table_fingerprints",
     "write_table",
     "append_json_lines",
     "write_json_documents",

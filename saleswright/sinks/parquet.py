@@ -74,3 +74,14 @@ def table_fingerprint(df: DataFrame) -> DataFrame:
         F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("xxhash_sum"),
         F.sum(F.hash(*cols).cast("decimal(38,0)")).alias("murmur_sum"),
     )
+
+
+def table_fingerprints(tables: dict[str, DataFrame]) -> dict[str, tuple]:
+    """Fingerprints of several tables, computed in one job."""
+    rows = None
+    for name, df in tables.items():
+        row = table_fingerprint(df).select(F.lit(name).alias("table"), "*")
+        rows = row if rows is None else rows.unionByName(row)
+    if rows is None:
+        return {}
+    return {r["table"]: (r["rows"], r["xxhash_sum"], r["murmur_sum"]) for r in rows.collect()}

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleswright.schemas import (
-    CHECK_RESULT_SCHEMA,
     LINEAGE_SCHEMA,
     RUN_EVENT_SCHEMA,
     VERSION_ARRIVAL_SCHEMA,
@@ -199,18 +198,3 @@ def lineage_rows(spark: SparkSession, run_id: str, counts: dict[str, int], at: d
 def empty(spark: SparkSession, schema) -> DataFrame:
     return spark.createDataFrame([], schema)
 
-
-__all__ = [
-    "run_ledger",
-    "version_upsert",
-    "quality_report",
-    "quality_alerts",
-    "quality_trend",
-    "critical_failure_count",
-    "quality_history",
-    "lineage_rows",
-    "start_event",
-    "end_event",
-    "version_arrival",
-    "CHECK_RESULT_SCHEMA",
-]

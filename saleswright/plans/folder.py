@@ -20,7 +20,7 @@ from saleswright.operators import cleaning, history, quality, reports, star
 from saleswright.plans import job
 from saleswright.plans.store import Store
 from saleswright.plans.warehouse import STAR_TABLES, Warehouse, build_warehouse
-from saleswright.schemas import TYPED_COLUMNS, VALID_COLUMNS
+from saleswright.schemas import VALID_COLUMNS
 from saleswright.session import new_work_dir
 from saleswright.sources import landing
 from saleswright.sources.tables import feed_columns, read_table, table_path
@@ -550,8 +550,6 @@ def landing_full_refresh(spark, folder, store_root: str | None = None, clock: da
     return run(_landing(spark, folder), store, clock or _now()).summary(spark)
 
 
-__all__ = [name for name in dir() if not name.startswith("_")]
-
 
 # ------------------------------------------------------------ streaming
 

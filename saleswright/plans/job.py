@@ -121,7 +121,7 @@ def full_refresh(
 
     drift = feed_drift(feed)
     if drift:
-        _fail(store, outcome, clock, source_hash, source_path, "Schema drift detected: " + "; ".join(drift))
+        record_failure(store, outcome, clock, source_hash, source_path, "Schema drift detected: " + "; ".join(drift))
         if raise_on_failure:
             raise SchemaDriftError(outcome.error)
         return outcome
@@ -159,7 +159,7 @@ def full_refresh(
     failed = sorted(r["check_name"] for r in quality.quality_gate(stored).collect())
     stop_if("checks")
     if failed:
-        _fail(
+        record_failure(
             store, outcome, clock, source_hash, source_path,
             f"Critical quality checks failed: {failed}", keep_counts=True,
         )
@@ -193,7 +193,8 @@ def _append_alert_once(store: Store, alerts: DataFrame, run_id: str) -> None:
         append_json_lines(alerts, store.alerts_path)
 
 
-def _fail(store, outcome, clock, source_hash, source_path, message, keep_counts=False) -> RunOutcome:
+def record_failure(store, outcome, clock, source_hash, source_path, message, keep_counts=False) -> RunOutcome:
+    """Record the run's FAILED end event with ``message`` and mark the outcome failed."""
     spark = store.spark
     store.record_event(
         history.end_event(spark, outcome.run_id, source_hash, source_path, clock, history.STATUS_FAILED, None, message)

@@ -51,6 +51,3 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared checkpoint folder for one computation."""
     return f"{checkpoint_root(spark)}/saleswright/{purpose}-{uuid.uuid4().hex[:12]}"
 
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

@@ -2,8 +2,6 @@
 
 import random
 
-from pyspark.sql import functions as F
-
 from saleswright.operators.ordering import dense_keys, values_at_ranks
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from saleswright.operators.star import bounded_broadcast
 from saleswright.schemas import SOURCE_COLUMNS
 from saleswright.sinks import read_or_empty
 from saleswright.sources import landing
@@ -44,17 +45,16 @@ def _earlier(spark: SparkSession, path: str, schema: str, batch_id: int) -> Data
 def process_batch(files: DataFrame, batch_id: int, out: str) -> None:
     """Check, read and number one micro-batch of landed files."""
     spark = files.sparkSession
-    checked = files.select("file_path", "landed_at", "content").join(
-        landing.checked_files(files), ["file_path", "landed_at"]
-    )
+    checked = landing.checked_files(files)
     seen = _earlier(spark, f"{out}/seen", _SEEN_SCHEMA, batch_id)
     fresh = checked.where("ok").join(seen.select("sha256"), "sha256", "left_anti")
-    order = Window.partitionBy("sha256").orderBy("landed_at", "file_path")
-    firsts = fresh.withColumn("_copy", F.row_number().over(order)).where(F.col("_copy") == 1)
+    # The earliest copy of each new content, chosen on metadata alone.
+    firsts = landing.first_by_arrival(fresh)
+    contents = files.select("file_path", "content").join(firsts.select("file_path"), "file_path", "left_semi")
 
     # Parsing runs in Python workers; its result is written once and read back.
     parsed_path = f"{out}/parsed/batch_id={batch_id}"
-    landing.parse_files(firsts.select("file_path", "content")).write.mode("overwrite").parquet(parsed_path)
+    landing.parse_files(contents).write.mode("overwrite").parquet(parsed_path)
     parsed = spark.read.parquet(parsed_path)
     problems = parsed.where(F.col("problem").isNotNull()).select("file_path", "problem")
     records = parsed.where(F.col("problem").isNull()).drop("problem")
@@ -72,7 +72,7 @@ def process_batch(files: DataFrame, batch_id: int, out: str) -> None:
     offsets = per_file.where(F.col("problem").isNull()).withColumn(
         "_offset", F.lit(before) + F.coalesce(F.sum("records").over(earlier_files), F.lit(0))
     )
-    feed = records.join(F.broadcast(offsets.select("file_path", "_offset")), "file_path").select(
+    feed = records.join(bounded_broadcast(offsets.select("file_path", "_offset")), "file_path").select(
         (F.col("_offset") + F.col("record_number")).cast("long").alias("source_row_number"),
         F.col("file_path").alias("source_file"),
         *SOURCE_COLUMNS,

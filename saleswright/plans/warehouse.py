@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from saleswright.operators import cleaning, star
 from saleswright.schemas import INVALID_COLUMNS, STORED_SCHEMAS, TYPED_COLUMNS, VALID_COLUMNS
 from saleswright.sinks import write_table
+from saleswright.sinks.parquet import by_month_ranges
 
 TABLE_LAYERS = {
     "typed_sales": "staging",
@@ -106,7 +107,7 @@ def build_star(wh: Warehouse) -> Warehouse:
     dates = write_table(star.dim_date(valid), wh.path("dim_date"))
     invoices = write_table(star.dim_invoice(valid), wh.path("dim_invoice"))
     write_table(
-        star.fact_sales(valid, products, customers, invoices),
+        by_month_ranges(star.fact_sales(valid, products, customers, invoices)),
         wh.path("fact_sales"),
         partition_by=["partition_year", "partition_month"],
     )

@@ -510,7 +510,7 @@ def _landing(spark, folder):
 
 
 def schema_drift_check(spark, folder):
-    """Per landed file: its header line and whether it matches the eight-column contract."""
+    """Per landed file: its header line and whether it names the eight source columns in order."""
     return landing.schema_drift_check(_landing(spark, folder))
 
 

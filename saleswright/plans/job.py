@@ -51,7 +51,7 @@ class StopRequested(RuntimeError):
 
 
 class SchemaDriftError(RuntimeError):
-    """The feed's columns do not match the eight-column contract."""
+    """The feed's columns do not match the eight expected source columns."""
 
 
 def new_run_id(clock: datetime) -> str:

@@ -26,7 +26,7 @@ def feed_columns(feed: DataFrame) -> DataFrame:
 
 
 def feed_drift(feed: DataFrame) -> list[str]:
-    """Problems with a feed table's columns; empty when it matches the contract."""
+    """Problems with a feed table's columns; empty when it has the ordinal and the eight text columns."""
     types = dict(feed.dtypes)
     problems = []
     if "source_row_number" not in types:

@@ -48,12 +48,25 @@ def _partition_offsets(ranged: DataFrame, weight: Column) -> DataFrame:
     )
 
 
-def dense_keys(df: DataFrame, order_col: str, key_name: str) -> DataFrame:
+# Tables proven to hold at most this many rows may be numbered by one
+# ordered window in a single task; larger ones use range partitions.
+WINDOW_MAX_ROWS = 2_000_000
+
+
+def dense_keys(df: DataFrame, order_col: str, key_name: str, row_bound: int | None = None) -> DataFrame:
     """Number rows from 1 by ascending ``order_col`` without gaps.
 
     ``order_col`` must be unique in ``df`` (a dimension's business key).
     Strings order by Unicode code point, which is the byte order of UTF-8.
+    ``row_bound`` is an upper bound on the rows of ``df`` known to the
+    caller (for a dimension, the row count of the table it is built from);
+    within ``WINDOW_MAX_ROWS`` a single ordered window numbers the rows,
+    which saves the range pass; otherwise, or without a bound, the rows
+    are numbered over range partitions.
     """
+    if row_bound is not None and row_bound <= WINDOW_MAX_ROWS:
+        numbered = Window.orderBy(F.col(order_col).asc_nulls_last())
+        return df.withColumn(key_name, F.row_number().over(numbered).cast("long"))
     ranged = _ranged(df, [F.col(order_col).asc_nulls_last()], f"keys-{key_name}")
     offsets = _partition_offsets(ranged, F.lit(1)).select(_PART, "_offset", "_first_pos")
     keyed = ranged.join(F.broadcast(offsets), _PART).withColumn(

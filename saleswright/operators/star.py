@@ -2,7 +2,8 @@
 
 Dimensions are built with grouped aggregations (map-side combined, so a
 hot stock code or customer costs one partial row per task) and dense keys
-assigned over range partitions. The fact table looks its keys up with
+assigned over range partitions, or by one ordered window when the clean
+table they come from is small enough to bound them. The fact table looks its keys up with
 equi-joins; small dimensions are broadcast only after their row count is
 checked against a bound, otherwise the join shuffles and adaptive
 execution splits skewed keys.
@@ -45,7 +46,7 @@ def most_frequent(counts: DataFrame, key: str, value, count_col: str = "_n") ->
     return best.select(key, F.col("_best.value").alias("value"))
 
 
-def dim_product(valid: DataFrame) -> DataFrame:
+def dim_product(valid: DataFrame, row_bound: int | None = None) -> DataFrame:
     """One row per stock code with its most frequent description.
 
     A NULL description is its own group (grouped before it is shown as
@@ -54,12 +55,12 @@ def dim_product(valid: DataFrame) -> DataFrame:
     counts = valid.groupBy("stock_code", "description").agg(F.count(F.lit(1)).alias("_n"))
     shown = F.coalesce(F.col("description"), F.lit(UNKNOWN_PRODUCT))
     best = most_frequent(counts, "stock_code", shown).withColumnRenamed("value", "description")
-    return dense_keys(best, "stock_code", "product_key").select(
+    return dense_keys(best, "stock_code", "product_key", row_bound).select(
         "product_key", "stock_code", "description"
     )
 
 
-def dim_customer(valid: DataFrame) -> DataFrame:
+def dim_customer(valid: DataFrame, row_bound: int | None = None) -> DataFrame:
     """Known customers with their most frequent country, plus the Unknown member."""
     counts = (
         valid.where(F.col("customer_id").isNotNull())
@@ -69,7 +70,7 @@ def dim_customer(valid: DataFrame) -> DataFrame:
     best = most_frequent(counts, "customer_id", F.col("country")).withColumnRenamed(
         "value", "country"
     )
-    keyed = dense_keys(best, "customer_id", "customer_key").select(
+    keyed = dense_keys(best, "customer_id", "customer_key", row_bound).select(
         "customer_key", "customer_id", "country"
     )
     unknown = valid.sparkSession.range(1).select(
@@ -103,14 +104,14 @@ def dim_date(valid: DataFrame) -> DataFrame:
     return dates.select(*date_attributes(F.col("full_date")))
 
 
-def dim_invoice(valid: DataFrame) -> DataFrame:
+def dim_invoice(valid: DataFrame, row_bound: int | None = None) -> DataFrame:
     """One row per invoice: earliest time, largest customer id, first line's type and country."""
     invoices = valid.groupBy("invoice_no").agg(
         F.min("invoice_ts").alias("invoice_ts"),
         F.max("customer_id").alias("customer_id"),
         F.min_by(F.struct("transaction_type", "country"), F.col("source_row_number")).alias("_first"),
     )
-    keyed = dense_keys(invoices, "invoice_no", "invoice_key")
+    keyed = dense_keys(invoices, "invoice_no", "invoice_key", row_bound)
     return keyed.select(
         "invoice_key",
         "invoice_no",

@@ -102,10 +102,12 @@ def build_layers(feed: DataFrame, root: str) -> Warehouse:
 def build_star(wh: Warehouse) -> Warehouse:
     """Dimensions, fact table and daily summary from the stored clean lines."""
     valid = wh.table("valid_sales")
-    products = write_table(star.dim_product(valid), wh.path("dim_product"))
-    customers = write_table(star.dim_customer(valid), wh.path("dim_customer"))
+    # No dimension has more rows than the clean table it is built from.
+    bound = valid.count()
+    products = write_table(star.dim_product(valid, bound), wh.path("dim_product"))
+    customers = write_table(star.dim_customer(valid, bound), wh.path("dim_customer"))
     dates = write_table(star.dim_date(valid), wh.path("dim_date"))
-    invoices = write_table(star.dim_invoice(valid), wh.path("dim_invoice"))
+    invoices = write_table(star.dim_invoice(valid, bound), wh.path("dim_invoice"))
     write_table(
         by_month_ranges(star.fact_sales(valid, products, customers, invoices)),
         wh.path("fact_sales"),

@@ -57,3 +57,12 @@ def test_quantile_neighbours_against_sorting(spark):
         assert (got[name]["n"], got[name]["low"], got[name]["high"], got[name]["hundredths"]) == (
             n, ordered[low], ordered[high], hundredths
         )
+
+
+def test_dense_keys_window_path_matches_range_path(spark):
+    rng = random.Random(9)
+    codes = {f"{rng.choice(['A', 'z', 'é'])}{rng.randint(0, 10**5)}" for _ in range(1500)}
+    df = spark.createDataFrame([(c,) for c in codes], "code string").repartition(4)
+    by_window = {r["code"]: r["k"] for r in dense_keys(df, "code", "k", row_bound=len(codes)).collect()}
+    by_ranges = {r["code"]: r["k"] for r in dense_keys(df, "code", "k").collect()}
+    assert by_window == by_ranges == {c: i + 1 for i, c in enumerate(sorted(codes))}

@@ -81,6 +81,29 @@ def dim_customer(valid: DataFrame, row_bound: int | None = None) -> DataFrame:
     return unknown.unionByName(keyed)
 
 
+def customer_country_conflicts(valid: DataFrame) -> DataFrame:
+    """Known customers whose clean lines name more than one country.
+
+    Per such customer: how many distinct countries and lines it has, and
+    the country the customer dimension chose (most lines, ties to the
+    smallest). Grouping on (customer, country) first keeps a customer with
+    a large share of the lines to one partial row per task.
+    """
+    counts = (
+        valid.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id", "country")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    per_customer = counts.groupBy("customer_id").agg(
+        F.count(F.lit(1)).cast("long").alias("countries"),
+        F.sum("_n").cast("long").alias("lines"),
+        F.min(F.struct((-F.col("_n")).alias("neg_count"), F.col("country").alias("value"))).alias("_best"),
+    )
+    return per_customer.where(F.col("countries") > 1).select(
+        "customer_id", "countries", "lines", F.col("_best.value").alias("chosen_country")
+    )
+
+
 def date_attributes(full_date) -> list:
     """Calendar columns of a date; Sunday is day 0, names in English."""
     dow = (F.dayofweek(full_date) - 1).cast("long")

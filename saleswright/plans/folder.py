@@ -208,6 +208,11 @@ def star_schema_build(spark, folder):
     return out
 
 
+def customer_country_conflicts(spark, folder):
+    """Known customers whose clean lines name several countries, with the one chosen."""
+    return star.customer_country_conflicts(built(spark, folder).table("valid_sales"))
+
+
 def monthly_net_sales(spark, folder):
     """Net sales per calendar month from the daily summary, rounded to cents."""
     return reports.monthly_net_sales(built(spark, folder).table("daily_sales_summary"))

@@ -1,0 +1,11 @@
+-- uses: cleaned, parsed, typed, reasoned, routed, deduped, ranks, qsorted, psorted, floors, valid
+SELECT customer_id, countries, lines, chosen_country
+FROM (
+  SELECT customer_id,
+         count(*) OVER (PARTITION BY customer_id) AS countries,
+         sum(n) OVER (PARTITION BY customer_id) AS lines,
+         country AS chosen_country,
+         row_number() OVER (PARTITION BY customer_id ORDER BY n DESC, country) AS preference
+  FROM (SELECT customer_id, country, count(*) AS n FROM valid WHERE customer_id IS NOT NULL GROUP BY customer_id, country)
+)
+WHERE preference = 1 AND countries > 1

@@ -21,8 +21,8 @@ _BLANKS = SPACE_SEPARATORS + "\t\n\u000b\u000c\r"
 # (or a bare fraction), optional exponent.
 DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-# year-month-day hour:minute:second; every field but the year may have one digit.
-INVOICE_TIMESTAMP = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
+# year-month-day hour:minute:second; any field may have one digit.
+INVOICE_TIMESTAMP = r"^[0-9]{1,4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
 
 
 def _strip(col: Column) -> Column:
@@ -60,4 +60,5 @@ def parse_customer_id(col: Column) -> Column:
 def parse_invoice_ts(col: Column) -> Column:
     """Invoice time without a zone; impossible dates and other layouts give NULL."""
     text = _strip(col)
-    return F.when(text.rlike(INVOICE_TIMESTAMP), text.try_cast("timestamp_ntz"))
+    padded = F.concat(F.repeat(F.lit("0"), 5 - F.instr(text, "-")), text)
+    return F.when(text.rlike(INVOICE_TIMESTAMP), padded.try_cast("timestamp_ntz"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from saleswright.schemas import (
@@ -39,12 +39,11 @@ def run_ledger(events: DataFrame) -> DataFrame:
     The latest event is the one with the highest event_seq; a run with no
     end event stays RUNNING with no completion time.
     """
-    distinct = events.dropDuplicates()
     latest = F.max_by(
         F.struct("event_seq", "event_at", "status", "source_hash", "source_path", *_LEDGER_FIELDS),
         F.col("event_seq"),
     )
-    per_run = distinct.groupBy("run_id").agg(
+    per_run = events.groupBy("run_id").agg(
         latest.alias("_last"),
         F.min(F.when(F.col("event_seq") == 1, F.col("event_at"))).alias("started_at"),
     )
@@ -59,6 +58,31 @@ def run_ledger(events: DataFrame) -> DataFrame:
     )
 
 
+def run_freshness_and_volume(events: DataFrame) -> DataFrame:
+    """Per successful run: time since the previous one, and changes in volume.
+
+    The window runs over one row per run, in order of completion.
+    """
+    runs = run_ledger(events).where((F.col("status") == STATUS_SUCCESS) & F.col("completed_at").isNotNull())
+    previous = lambda c: F.lag(c).over(Window.orderBy("completed_at", "run_id"))
+    seconds = lambda c: F.unix_micros(c) / 1e6
+    percentage = lambda part, whole: F.when(whole != 0, 100.0 * part / whole)
+    before = runs.select(
+        "run_id", "completed_at", previous("run_id").alias("previous_run_id"), "raw_rows", "rejected_rows",
+        previous("completed_at").alias("_at"), previous("raw_rows").alias("_rows"),
+    )
+    rejected = F.when(F.col("rejected_rows").isNotNull() & (F.col("raw_rows") == 0), 100.0)
+    return before.select(
+        "run_id",
+        "completed_at",
+        "previous_run_id",
+        ((seconds(F.col("completed_at")) - seconds(F.col("_at"))) / 3600).alias("hours_since_previous"),
+        "raw_rows",
+        percentage(F.col("raw_rows") - F.col("_rows"), F.col("_rows")).alias("raw_rows_change_percentage"),
+        rejected.otherwise(percentage(F.col("rejected_rows"), F.col("raw_rows"))).alias("rejected_percentage"),
+    )
+
+
 def version_upsert(arrivals: DataFrame) -> DataFrame:
     """One row per source hash: first arrival's path and size, first and last seen.
 

@@ -50,7 +50,6 @@ def build_metrics(
     clean table is given, its own count is used for the valid figure, so a
     row lost between layers shows up in the reconciliation.
     """
-    from saleswright.operators.star import bounded_broadcast
 
     raw_n = raw.agg(F.count(F.lit(1)).alias("raw_rows"))
     layers = routed.agg(
@@ -59,8 +58,8 @@ def build_metrics(
         F.count_if(F.col("layer") == "duplicate").alias("duplicate_rows"),
     )
     fact_keys = fact.select("product_key", "date_key")
-    product_keys = bounded_broadcast(products.select("product_key").distinct().withColumn("_p", F.lit(True)))
-    date_keys = bounded_broadcast(dates.select("date_key").distinct().withColumn("_d", F.lit(True)))
+    product_keys = products.select("product_key").distinct().withColumn("_p", F.lit(True))
+    date_keys = dates.select("date_key").distinct().withColumn("_d", F.lit(True))
     orphans = (
         fact_keys.join(product_keys, "product_key", "left")
         .join(date_keys, "date_key", "left")
@@ -137,7 +136,7 @@ def enforce_gate(suite: DataFrame) -> None:
     """
     failed = sorted(r["check_name"] for r in quality_gate(suite).collect())
     if failed:
-        raise DataQualityError(f"Critical quality checks failed: {failed}")
+        raise DataQualityError("failed CRITICAL checks: " + ", ".join(failed))
 
 
 def health_status(suite: DataFrame) -> DataFrame:

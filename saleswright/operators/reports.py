@@ -142,8 +142,6 @@ def dimension_markers(
     Each lookup is a left join against the distinct keys of a dimension;
     one pass serves both the per-dimension and the any-dimension counts.
     """
-    from saleswright.operators.star import bounded_broadcast
-
     keys = fact.select("product_key", "customer_key", "invoice_key", "date_key")
     for name, dim, key in [
         ("product", products, "product_key"),
@@ -152,8 +150,6 @@ def dimension_markers(
         ("date", dates, "date_key"),
     ]:
         present = dim.select(key).distinct().withColumn(f"_has_{name}", F.lit(True))
-        if name != "invoice":
-            present = bounded_broadcast(present)
         keys = keys.join(present, key, "left")
     return keys.select(
         *[

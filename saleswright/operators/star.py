@@ -2,16 +2,14 @@
 
 Dimensions are built with grouped aggregations (map-side combined, so a
 hot stock code or customer costs one partial row per task) and dense keys
-assigned over range partitions, or by one ordered window when the clean
-table they come from is small enough to bound them. The fact table looks its keys up with
-equi-joins; small dimensions are broadcast only after their row count is
-checked against a bound, otherwise the join shuffles and adaptive
-execution splits skewed keys.
+assigned over range partitions. The fact table looks its keys up with
+equi-joins: Spark broadcasts a dimension by its size in bytes, otherwise the
+join shuffles and adaptive execution splits skewed keys.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from saleswright.functions.keys import date_key, sales_key
@@ -21,18 +19,6 @@ from saleswright.schemas import FACT_COLUMNS, MONEY_SUM
 UNKNOWN_PRODUCT = "UNKNOWN PRODUCT"
 UNKNOWN_COUNTRY = "Unknown"
 
-# A dimension is broadcast to the fact side only when it has at most this
-# many rows; past it the lookup is a shuffled join.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast if its counted size is within ``max_rows``.
-
-    Meant for stored tables, where the count reads only file footers.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
 
 def most_frequent(counts: DataFrame, key: str, value, count_col: str = "_n") -> DataFrame:
     """Per key, the value with the highest count; ties go to the smallest value.
@@ -46,7 +32,7 @@ def most_frequent(counts: DataFrame, key: str, value, count_col: str = "_n") ->
     return best.select(key, F.col("_best.value").alias("value"))
 
 
-def dim_product(valid: DataFrame, row_bound: int | None = None) -> DataFrame:
+def dim_product(valid: DataFrame) -> DataFrame:
     """One row per stock code with its most frequent description.
 
     A NULL description is its own group (grouped before it is shown as
@@ -55,12 +41,12 @@ def dim_product(valid: DataFrame, row_bound: int | None = None) -> DataFrame:
     counts = valid.groupBy("stock_code", "description").agg(F.count(F.lit(1)).alias("_n"))
     shown = F.coalesce(F.col("description"), F.lit(UNKNOWN_PRODUCT))
     best = most_frequent(counts, "stock_code", shown).withColumnRenamed("value", "description")
-    return dense_keys(best, "stock_code", "product_key", row_bound).select(
+    return dense_keys(best, "stock_code", "product_key").select(
         "product_key", "stock_code", "description"
     )
 
 
-def dim_customer(valid: DataFrame, row_bound: int | None = None) -> DataFrame:
+def dim_customer(valid: DataFrame) -> DataFrame:
     """Known customers with their most frequent country, plus the Unknown member."""
     counts = (
         valid.where(F.col("customer_id").isNotNull())
@@ -70,7 +56,7 @@ def dim_customer(valid: DataFrame, row_bound: int | None = None) -> DataFrame:
     best = most_frequent(counts, "customer_id", F.col("country")).withColumnRenamed(
         "value", "country"
     )
-    keyed = dense_keys(best, "customer_id", "customer_key", row_bound).select(
+    keyed = dense_keys(best, "customer_id", "customer_key").select(
         "customer_key", "customer_id", "country"
     )
     unknown = valid.sparkSession.range(1).select(
@@ -121,20 +107,43 @@ def date_attributes(full_date) -> list:
     ]
 
 
+def dim_customer_history(valid: DataFrame) -> DataFrame:
+    """Each known customer's country over time, one row per unbroken period.
+
+    A customer's country on a date is the most frequent one among its lines
+    of that date, ties to the smallest. The windows run over one row per
+    customer and purchase date.
+    """
+    dated = valid.where("customer_id is not null").withColumn("day", F.struct("customer_id", F.to_date("invoice_ts").alias("date")))
+    counts = dated.groupBy("day", "country").agg(F.count(F.lit(1)).alias("_n"))
+    daily = most_frequent(counts, "day", F.col("country")).select("day.*", F.col("value").alias("country"))
+    in_order = Window.partitionBy("customer_id").orderBy("date")
+    before = F.lag("country").over(in_order)
+    changes = daily.withColumn("_same", F.coalesce(before == F.col("country"), F.lit(False))).where("not _same")
+    following = F.lead("date").over(in_order)
+    return changes.select(
+        "customer_id",
+        "country",
+        F.col("date").alias("valid_from"),
+        F.date_sub(following, 1).alias("valid_to"),
+        following.isNull().alias("is_current"),
+    )
+
+
 def dim_date(valid: DataFrame) -> DataFrame:
     """One row per calendar date that occurs among clean lines."""
     dates = valid.select(F.to_date("invoice_ts").alias("full_date")).distinct()
     return dates.select(*date_attributes(F.col("full_date")))
 
 
-def dim_invoice(valid: DataFrame, row_bound: int | None = None) -> DataFrame:
+def dim_invoice(valid: DataFrame) -> DataFrame:
     """One row per invoice: earliest time, largest customer id, first line's type and country."""
     invoices = valid.groupBy("invoice_no").agg(
         F.min("invoice_ts").alias("invoice_ts"),
         F.max("customer_id").alias("customer_id"),
         F.min_by(F.struct("transaction_type", "country"), F.col("source_row_number")).alias("_first"),
     )
-    keyed = dense_keys(invoices, "invoice_no", "invoice_key", row_bound)
+    keyed = dense_keys(invoices, "invoice_no", "invoice_key")
     return keyed.select(
         "invoice_key",
         "invoice_no",
@@ -169,14 +178,12 @@ def fact_sales(
     products: DataFrame,
     customers: DataFrame,
     invoices: DataFrame,
-    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """The sales fact at invoice-line grain.
 
     Anonymous lines (about a fifth of a typical feed) take customer key 0
     without entering the customer join, so NULL never becomes a hot join
-    key. Product and customer keys are broadcast when small; the invoice
-    dimension grows with the feed and is joined by a shuffle.
+    key.
     """
     lines = valid.select(
         sales_key(
@@ -196,10 +203,7 @@ def fact_sales(
         F.year("invoice_ts").cast("long").alias("partition_year"),
         F.month("invoice_ts").cast("long").alias("partition_month"),
     )
-    customer_keys = bounded_broadcast(
-        customers.where(F.col("customer_id").isNotNull()).select("customer_id", "customer_key"),
-        broadcast_max_rows,
-    )
+    customer_keys = customers.where(F.col("customer_id").isNotNull()).select("customer_id", "customer_key")
     known = lines.where(F.col("customer_id").isNotNull()).join(customer_keys, "customer_id", "left")
     anonymous = lines.where(F.col("customer_id").isNull()).withColumn(
         "customer_key", F.lit(0).cast("long")
@@ -207,8 +211,8 @@ def fact_sales(
     with_customer = known.unionByName(anonymous).withColumn(
         "customer_key", F.coalesce(F.col("customer_key"), F.lit(0).cast("long"))
     )
-    product_keys = bounded_broadcast(products.select("stock_code", "product_key"), broadcast_max_rows)
-    invoice_keys = bounded_broadcast(invoices.select("invoice_no", "invoice_key"), broadcast_max_rows)
+    product_keys = products.select("stock_code", "product_key")
+    invoice_keys = invoices.select("invoice_no", "invoice_key")
     return (
         with_customer.join(product_keys, "stock_code")
         .join(invoice_keys, "invoice_no")
@@ -220,7 +224,7 @@ def daily_sales_summary(fact: DataFrame, dates: DataFrame) -> DataFrame:
     """Per date: distinct invoices, gross sales, signed returns and net sales.
 
     The fact table is aggregated on date_key first; only the per-day rows
-    meet the date dimension, broadcast after its row count is checked. invoice_key stands for invoice_no one
+    meet the date dimension. invoice_key stands for invoice_no one
     to one, so the distinct count needs no invoice join.
     """
     amount = F.col("line_amount")
@@ -230,7 +234,7 @@ def daily_sales_summary(fact: DataFrame, dates: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("transaction_type") == "RETURN", amount).otherwise(F.lit(0))).alias("returns"),
         F.sum(amount).alias("net_sales"),
     )
-    days = bounded_broadcast(dates.select("date_key", "full_date", "year", "month"))
+    days = dates.select("date_key", "full_date", "year", "month")
     return per_day.join(days, "date_key").select(
         "full_date",
         "year",

@@ -10,7 +10,6 @@ read a warehouse the daily job built.
 
 from __future__ import annotations
 
-import os
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +19,10 @@ from saleswright.operators import cleaning, history, quality, reports, star
 from saleswright.plans import job
 from saleswright.plans.store import Store
 from saleswright.plans.warehouse import STAR_TABLES, Warehouse, build_warehouse
-from saleswright.schemas import VALID_COLUMNS
+from saleswright.schemas import INVALID_COLUMNS, VALID_COLUMNS
 from saleswright.session import new_work_dir
+from saleswright.sinks import write_table
+from saleswright.sinks.parquet import table_fingerprint
 from saleswright.sources import landing
 from saleswright.sources.tables import feed_columns, read_table, table_path
 
@@ -47,10 +48,13 @@ def _routed(spark, folder) -> DataFrame:
 
 
 def built(spark: SparkSession, folder: str) -> Warehouse:
-    """The warehouse built from the folder's feed, built once per session."""
-    path = table_path(folder, FEED)
-    stamp = os.stat(path).st_mtime_ns if os.path.exists(path) else None
-    key = (spark.sparkContext.applicationId, os.path.abspath(path), stamp)
+    """The warehouse built from the folder's feed, once per session.
+
+    A feed whose files have changed in name, length or time is built anew.
+    """
+    files = spark.read.format("binaryFile").load(table_path(folder, FEED))
+    listed = files.select("path", "length", F.col("modificationTime").cast("string")).orderBy("path").collect()
+    key = (spark.sparkContext.applicationId, *map(tuple, listed))
     if key not in _BUILDS:
         _BUILDS[key] = build_warehouse(_raw(spark, folder), new_work_dir(spark, "build"))
     return _BUILDS[key]
@@ -95,7 +99,7 @@ def rejection_reasons(spark, folder):
 
 def quarantine_invalid(spark, folder):
     """Typed lines breaking at least one rule, with their rejection reason."""
-    return cleaning.quarantine_invalid(_routed(spark, folder))
+    return cleaning.with_rejection_reason(_typed(spark, folder)).where("rejection_reason <> ''").select(*INVALID_COLUMNS)
 
 
 def dedup_keep_first(spark, folder):
@@ -236,9 +240,19 @@ def year_net_sales(spark, folder, year: int = 2011):
     return reports.year_net_sales(wh.table("fact_sales"), wh.table("dim_date"), year)
 
 
-def year_net_sales_plan(spark, folder, year: int = 2011, mode: str = "formatted") -> str:
-    """The execution plan of the yearly report, as text."""
-    return reports.plan_text(year_net_sales(spark, folder, year), mode)
+def year_net_sales_plan(spark, folder, year: int = 2011):
+    """The execution plan of the yearly report beside the rows it returns."""
+    report = year_net_sales(spark, folder, year)
+    rows = F.array_sort(F.collect_list(F.struct("year", "month", F.col("net_sales").cast("decimal(38,4)").alias("net_sales"))))
+    return report.agg(rows.alias("result_rows")).select(
+        F.lit(year).cast("long").alias("year"), F.lit(reports.plan_text(report, "formatted")).alias("execution_plan"), "result_rows"
+    )
+
+
+def dim_customer_history(spark, folder):
+    """Each customer's country over time, written as a table and read back."""
+    periods = star.dim_customer_history(built(spark, folder).table("valid_sales"))
+    return write_table(periods, f"{new_work_dir(spark, 'customers')}/dim_customer_history")
 
 
 def sales_date_range(spark, folder):
@@ -364,6 +378,11 @@ def run_ledger(spark, folder):
     return history.run_ledger(read_table(spark, folder, "run_events"))
 
 
+def run_freshness_and_volume(spark, folder):
+    """Per successful run: hours since the one before, and how volume and rejections moved."""
+    return history.run_freshness_and_volume(read_table(spark, folder, "run_events"))
+
+
 def version_upsert(spark, folder):
     """One row per source version: first arrival's path and size, first and last sighting."""
     return history.version_upsert(read_table(spark, folder, "version_arrivals"))
@@ -393,11 +412,9 @@ def quality_trend(spark, folder):
 
 
 def feed_fingerprint(spark: SparkSession, folder: str) -> str:
-    """SHA-256 of the feed table's stored bytes, computed on the executors."""
-    files = spark.read.format("binaryFile").load(table_path(folder, FEED)).select(
-        F.sha2("content", 256).alias("sha256")
-    )
-    return landing.feed_version(files).first()["sha256"]
+    """SHA-256 over the feed's row count and order-free sums of its rows' hashes."""
+    counted = table_fingerprint(_feed(spark, folder))
+    return counted.select(F.sha2(F.concat_ws(":", *counted.columns), 256)).first()[0]
 
 
 def full_refresh(spark, folder, store_root: str | None = None, run_id: str | None = None, clock: datetime | None = None):
@@ -424,10 +441,14 @@ def lineage_audit(spark, folder):
 
 
 def partitioned_export(spark, folder):
-    """Export the fact table for the feed's version and read the export back."""
+    """Export the fact table for the feed's version and read the export back.
+
+    Raises ``DataQualityError`` and writes nothing if a CRITICAL check fails.
+    """
     from saleswright.sinks import partitioned_export as export
 
     wh = built(spark, folder)
+    quality.enforce_gate(quality_suite(spark, folder))
     version = feed_fingerprint(spark, folder)[:12]
     path = export(wh.table("fact_sales"), new_work_dir(spark, "exports"), version)
     return job.export_read_back(path, spark)

@@ -105,11 +105,35 @@ def full_refresh(
 
     A failed run is recorded and returned with status FAILED; with
     ``raise_on_failure`` it raises ``DataQualityError`` (failed checks) or
-    ``SchemaDriftError`` (feed columns) after everything is recorded.
+    ``SchemaDriftError`` (feed columns) after everything is recorded. Any
+    other error is recorded as FAILED with its message and raised again.
     """
-    spark = feed.sparkSession
     source_hash = source_hash or source_version
     outcome = RunOutcome(run_id, history.STATUS_RUNNING, source_version)
+    try:
+        return _refresh(
+            feed, store, outcome, clock, source_path, source_hash, file_bytes, thresholds, stop_after, raise_on_failure
+        )
+    except (StopRequested, SchemaDriftError, quality.DataQualityError):
+        raise
+    except Exception as error:
+        record_failure(store, outcome, clock, source_hash, source_path, f"{type(error).__name__}: {error}")
+        raise
+
+
+def _refresh(
+    feed: DataFrame,
+    store: Store,
+    outcome: RunOutcome,
+    clock: datetime,
+    source_path: str,
+    source_hash: str,
+    file_bytes: int,
+    thresholds: Thresholds,
+    stop_after: str | None,
+    raise_on_failure: bool,
+) -> RunOutcome:
+    spark, run_id, source_version = feed.sparkSession, outcome.run_id, outcome.source_version
 
     def stop_if(step: str):
         if stop_after == step:
@@ -121,7 +145,7 @@ def full_refresh(
 
     drift = feed_drift(feed)
     if drift:
-        record_failure(store, outcome, clock, source_hash, source_path, "Schema drift detected: " + "; ".join(drift))
+        record_failure(store, outcome, clock, source_hash, source_path, "feed columns differ: " + "; ".join(drift))
         if raise_on_failure:
             raise SchemaDriftError(outcome.error)
         return outcome
@@ -146,7 +170,7 @@ def full_refresh(
     suite = quality.quality_suite(metrics, thresholds)
     results = history.quality_history(suite, run_id, clock)
     store.record_checks(results)
-    stored = store.check_results().where(F.col("run_id") == run_id)
+    stored = store.check_results().where((F.col("run_id") == run_id) & (F.col("checked_at") == F.lit(clock)))
     write_json_documents(history.quality_report(stored), store.report_path(run_id))
     alerts = history.quality_alerts(stored)
     _append_alert_once(store, alerts, run_id)
@@ -161,7 +185,7 @@ def full_refresh(
     if failed:
         record_failure(
             store, outcome, clock, source_hash, source_path,
-            f"Critical quality checks failed: {failed}", keep_counts=True,
+            "failed CRITICAL checks: " + ", ".join(failed), keep_counts=True,
         )
         if raise_on_failure:
             raise quality.DataQualityError(outcome.error)
@@ -178,7 +202,7 @@ def full_refresh(
         "data/exports/sales": exported,
     }
     store.record_lineage(history.lineage_rows(spark, run_id, object_counts, clock))
-    store.record_event(
+    store.record_end(
         history.end_event(spark, run_id, source_hash, source_path, clock, history.STATUS_SUCCESS, outcome.counts)
     )
     outcome.status = history.STATUS_SUCCESS
@@ -196,7 +220,7 @@ def _append_alert_once(store: Store, alerts: DataFrame, run_id: str) -> None:
 def record_failure(store, outcome, clock, source_hash, source_path, message, keep_counts=False) -> RunOutcome:
     """Record the run's FAILED end event with ``message`` and mark the outcome failed."""
     spark = store.spark
-    store.record_event(
+    store.record_end(
         history.end_event(spark, outcome.run_id, source_hash, source_path, clock, history.STATUS_FAILED, None, message)
     )
     outcome.status = history.STATUS_FAILED

@@ -127,6 +127,20 @@ class Store:
     def record_event(self, event: DataFrame) -> None:
         self.append_once(event, self.events_path, RUN_EVENT_SCHEMA, ["run_id", "event_seq"])
 
+    def record_end(self, event: DataFrame) -> None:
+        """Append a run's end event.
+
+        A run repeated after a failure records its new end after the old one;
+        a restarted run that had already recorded this end adds nothing.
+        """
+        new = event.first()
+        past = self.run_events().where(F.col("run_id") == new["run_id"])
+        last = past.orderBy(F.desc("event_seq")).first()
+        if last and all(last[c] == new[c] for c in ("status", "event_at", "error_message")):
+            return
+        following = max(new["event_seq"], last["event_seq"] + 1 if last else 0)
+        append_table(event.withColumn("event_seq", F.lit(following).cast("int")), self.events_path)
+
     def merge_version(self, arrival: DataFrame) -> DataFrame:
         """Record a sighting and rewrite the merged dataset-version table."""
         self.append_once(
@@ -135,7 +149,7 @@ class Store:
         return write_table(self.dataset_versions(), self.versions_path)
 
     def record_checks(self, results: DataFrame) -> None:
-        self.append_once(results, self.checks_path, CHECK_RESULT_SCHEMA, ["run_id", "check_name"])
+        self.append_once(results, self.checks_path, CHECK_RESULT_SCHEMA, ["run_id", "check_name", "checked_at"])
 
     def mark_step(self, run_id: str, step: str, source_version: str, at) -> None:
         """Record that ``step`` of the run's build is stored completely."""

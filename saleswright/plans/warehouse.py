@@ -5,7 +5,6 @@ Layout of one build folder:
     staging/typed_sales                                 every typed line with its rejection reason
     staging/deduplicated/layer=valid|duplicate          valid lines marked first or later copy
     quarantine/invalid_sales                            lines breaking a rule, with reasons
-    quarantine/duplicate_sales                          later copies of valid lines
     staging/valid_sales                                 first copies with outlier flags
     warehouse/dim_product, dim_customer, dim_date, dim_invoice
     warehouse/fact_sales/partition_year=Y/partition_month=M
@@ -28,13 +27,13 @@ from pyspark.sql import functions as F
 from saleswright.operators import cleaning, star
 from saleswright.schemas import INVALID_COLUMNS, STORED_SCHEMAS, TYPED_COLUMNS, VALID_COLUMNS
 from saleswright.sinks import write_table
-from saleswright.sinks.parquet import by_month_ranges
+from saleswright.sinks.parquet import by_month
 
 TABLE_LAYERS = {
     "typed_sales": "staging",
     "deduplicated": "staging",
     "invalid_sales": "quarantine",
-    "duplicate_sales": "quarantine",
+    "duplicate_sales": "staging",
     "valid_sales": "staging",
     "dim_product": "warehouse",
     "dim_customer": "warehouse",
@@ -56,9 +55,13 @@ class Warehouse:
     thresholds: cleaning.OutlierThresholds | None = None
 
     def path(self, name: str) -> str:
+        if name == "duplicate_sales":
+            return f"{self.path('deduplicated')}/layer={cleaning.LAYER_DUPLICATE}"
         return f"{self.root}/{TABLE_LAYERS[name]}/{name}"
 
     def table(self, name: str) -> DataFrame:
+        if name == "duplicate_sales":
+            return self.table("deduplicated").where(F.col("layer") == cleaning.LAYER_DUPLICATE).select(*TYPED_COLUMNS)
         reader = self.spark.read
         if name in STORED_SCHEMAS:
             reader = reader.schema(STORED_SCHEMAS[name])
@@ -87,10 +90,6 @@ def build_layers(feed: DataFrame, root: str) -> Warehouse:
     marked = cleaning.mark_layers(valid_lines, cleaning.first_copies(valid_lines))
     write_table(marked.drop("rejection_reason"), wh.path("deduplicated"), partition_by=["layer"])
     deduplicated = wh.table("deduplicated")
-    write_table(
-        deduplicated.where(F.col("layer") == cleaning.LAYER_DUPLICATE).select(*TYPED_COLUMNS),
-        wh.path("duplicate_sales"),
-    )
     deduped = deduplicated.where(F.col("layer") == cleaning.LAYER_VALID).select(*TYPED_COLUMNS)
     thresholds = cleaning.outlier_thresholds(deduped)
     valid = cleaning.flag_outliers(deduped, thresholds).select(*VALID_COLUMNS)
@@ -102,14 +101,12 @@ def build_layers(feed: DataFrame, root: str) -> Warehouse:
 def build_star(wh: Warehouse) -> Warehouse:
     """Dimensions, fact table and daily summary from the stored clean lines."""
     valid = wh.table("valid_sales")
-    # No dimension has more rows than the clean table it is built from.
-    bound = valid.count()
-    products = write_table(star.dim_product(valid, bound), wh.path("dim_product"))
-    customers = write_table(star.dim_customer(valid, bound), wh.path("dim_customer"))
+    products = write_table(star.dim_product(valid), wh.path("dim_product"))
+    customers = write_table(star.dim_customer(valid), wh.path("dim_customer"))
     dates = write_table(star.dim_date(valid), wh.path("dim_date"))
-    invoices = write_table(star.dim_invoice(valid, bound), wh.path("dim_invoice"))
+    invoices = write_table(star.dim_invoice(valid), wh.path("dim_invoice"))
     write_table(
-        by_month_ranges(star.fact_sales(valid, products, customers, invoices)),
+        by_month(star.fact_sales(valid, products, customers, invoices)),
         wh.path("fact_sales"),
         partition_by=["partition_year", "partition_month"],
     )

@@ -38,29 +38,25 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> D
         raise
 
 
-def by_month_ranges(fact: DataFrame) -> DataFrame:
-    """Range-partition fact rows by (year, month, date_key, sales_key).
+def by_month(fact: DataFrame) -> DataFrame:
+    """Bring each month's rows together before a write partitioned by month.
 
-    Before a write partitioned by year and month, each task then holds a
-    narrow span of days and writes to one or two month folders, instead of
-    every task writing a small file into every month; a month holding a
-    large share of the sales is split over several tasks.
+    Adaptive execution splits a large month over several tasks and merges
+    small ones, without computing ``fact`` a second time to sample it.
     """
-    return fact.repartitionByRange("partition_year", "partition_month", "date_key", "sales_key").sortWithinPartitions(
-        "partition_year", "partition_month", "date_key"
-    )
+    return fact.hint("rebalance", F.col("partition_year"), F.col("partition_month"))
 
 
 def partitioned_export(fact: DataFrame, export_root: str, version: str) -> str:
     """Write the fact table as ZSTD Parquet under sales/version=V/partition_year=Y/partition_month=M.
 
     Only this version's folder is replaced; other versions stay untouched.
-    Rows are range-partitioned as ``by_month_ranges`` describes, so each
-    file covers a narrow span of dates for min/max skipping.
+    ``fact`` is stored by month already, so its files are copied month by month
+    without a shuffle.
     """
     target = f"{export_root.rstrip('/')}/sales/version={version}"
     (
-        by_month_ranges(fact).write.mode("overwrite")
+        fact.write.mode("overwrite")
         .option("compression", "zstd")
         .partitionBy("partition_year", "partition_month")
         .parquet(target)

@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from saleswright.operators.star import bounded_broadcast
 from saleswright.schemas import SOURCE_COLUMNS
 from saleswright.sinks import read_or_empty
 from saleswright.sources import landing
@@ -72,7 +71,7 @@ def process_batch(files: DataFrame, batch_id: int, out: str) -> None:
     offsets = per_file.where(F.col("problem").isNull()).withColumn(
         "_offset", F.lit(before) + F.coalesce(F.sum("records").over(earlier_files), F.lit(0))
     )
-    feed = records.join(bounded_broadcast(offsets.select("file_path", "_offset")), "file_path").select(
+    feed = records.join(offsets.select("file_path", "_offset"), "file_path").select(
         (F.col("_offset") + F.col("record_number")).cast("long").alias("source_row_number"),
         F.col("file_path").alias("source_file"),
         *SOURCE_COLUMNS,

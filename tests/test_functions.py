@@ -39,7 +39,8 @@ TIMESTAMPS = [
     ("2011-02-30 10:00:00", None),
     ("2011-02-28 24:00:00", None),
     ("2011-02-28 23:59:60", None),
-    ("11-02-28 10:00:00", None),
+    ("11-02-28 10:00:00", "0011-02-28 10:00:00"),
+    ("02011-02-28 10:00:00", None),
     ("not a date", None),
     ("", None),
     (None, None),
@@ -48,7 +49,7 @@ TIMESTAMPS = [
 
 def test_parse_invoice_ts(spark):
     got = _apply(spark, parse.parse_invoice_ts, [v for v, _ in TIMESTAMPS])
-    assert [g.strftime("%Y-%m-%d %H:%M:%S") if g else None for g in got] == [e for _, e in TIMESTAMPS]
+    assert [g.isoformat(" ") if g else None for g in got] == [e for _, e in TIMESTAMPS]
 
 
 def test_parse_invoice_ts_ignores_session_time_zone(spark):

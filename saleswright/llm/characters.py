@@ -51,4 +51,5 @@ def grams(codes: np.ndarray, size: int) -> np.ndarray:
 
 def per_text(bounds: np.ndarray, size: int) -> list[slice]:
     """Where each text's own runs of ``size`` characters lie in :func:`grams`."""
-    return [slice(a, max(a, b - size + 1)) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
+    runs = max(0, int(bounds[-1]) - size + 1)
+    return [slice(min(a, runs), min(max(a, b - size + 1), runs)) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]

@@ -30,6 +30,7 @@ class SubwordEncoder:
         self.tokenizer.encode_special_tokens = True
         (self.mark,) = self._ids(self.MARK)
         self.known: dict[str, bytes] = {}
+        self.largest_id = max(self.tokenizer.get_vocab(with_added_tokens=True).values())
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids

@@ -1,8 +1,9 @@
 """Token ids in raw files, with keyed access.
 
-A store is a folder of ``ids-NNNNN`` files, each the unsigned 32-bit ids of
-some documents end to end, and of ``index-NNNNN`` files, which map document
-keys to places in them.
+A store is a folder of ``ids-NNNNN`` files and of ``index-NNNNN`` files. An
+``ids`` file begins with the width of an id in bytes, 2 or 4, as four bytes.
+The ids of some documents follow, end to end, as little-endian unsigned
+integers. An ``index`` file maps document keys to places in them.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from saleswright.llm.subwords import encoder, read_definition
 INDEX_KEYS = 100_000
 _RECORDS = "doc_id long, copy long, shard long, offset long, n_tokens long"
 _FLUSH_BYTES = 8 << 20
+_HEADER = 4
 #: Stands for a null id in key hashes, so it can't be the id of a document.
 _NO_ID = -(2**63)
 
@@ -28,7 +30,7 @@ def _columns(batch, *names: str) -> list[np.ndarray]:
     return [batch.column(n).to_numpy(zero_copy_only=False) for n in names]
 
 
-def _write_shards(folder: str, definition, end: bytes):
+def _write_shards(folder: str, definition, end: bytes, width: int):
     def write(batches):
         context = TaskContext.get()
         shard, records = context.partitionId(), []
@@ -36,14 +38,15 @@ def _write_shards(folder: str, definition, end: bytes):
         def payload():
             encode, offset, last, copy, held = encoder(definition.value).encode, 0, (), 0, []
             size = 0
+            yield np.array([width], "<u4").tobytes()
             for batch in batches:
                 for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                     ids = encode(text.as_py()) + end
                     copy, last = (copy + 1 if last == (doc_id,) else 0), (doc_id,)
                     records.append((doc_id, copy, shard, offset, len(ids) // 4))
                     offset += len(ids) // 4
-                    held.append(ids)
-                    size += len(ids)
+                    held.append(np.frombuffer(ids, "<u4").astype(f"<u{width}").tobytes())
+                    size += len(held[-1])
                     if size > _FLUSH_BYTES:
                         yield b"".join(held)
                         held, size = [], 0
@@ -82,9 +85,11 @@ def write_store(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int =
     """
     spark = docs.sparkSession
     make_folder(folder)
-    definition = spark.sparkContext.broadcast(read_definition(tokenizer_file))
+    text = read_definition(tokenizer_file)
+    width = 2 if max(end_id, encoder(text).largest_id) < 1 << 16 else 4
+    definition = spark.sparkContext.broadcast(text)
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.length("text"))
-    write = _write_shards(folder, definition, np.array([end_id], "<u4").tobytes())
+    write = _write_shards(folder, definition, np.array([end_id], "<u4").tobytes(), width)
     records = stored(ordered.mapInArrow(write, _RECORDS), "token-records")
     shards = records.groupBy("shard").agg(F.sum("n_tokens").alias("n"), F.count("*").alias("docs"))
     shards = stored(shards.withColumn("shard_start", F.sum("n").over(Window.orderBy("shard")) - F.col("n")), "token-shards")
@@ -110,7 +115,7 @@ def _locate(folder: str):
 
 def _read_ids(folder: str):
     def read(batches):
-        shard, file = None, None
+        shard, file, width = None, None, 4
         for batch in batches:
             rows, ids, held = batch.num_rows, [], 0
             first = 0
@@ -119,8 +124,9 @@ def _read_ids(folder: str):
                     if file:
                         file.close()
                     shard, file = at, open_file(f"{folder}/ids-{at:05d}")
-                file.seek(4 * int(offset))
-                ids.append(file.read(4 * int(n)))
+                    width = int.from_bytes(file.read(_HEADER), "little")
+                file.seek(_HEADER + width * int(offset))
+                ids.append(np.frombuffer(file.read(width * int(n)), f"<u{width}").astype("<u4").tobytes())
                 held += len(ids[-1])
                 if held > _FLUSH_BYTES or i == rows - 1:
                     part = batch.slice(first, len(ids))
@@ -140,7 +146,8 @@ def read_documents(keys: DataFrame, folder: str) -> DataFrame:
 
     ``keys`` are rows (all or some) of what :func:`write_store` returned. Every
     key is found through the index in constant time; unknown keys give no row.
-    Returns ``doc_id``, ``copy``, ``start``, ``n_tokens`` and ``ids``.
+    Returns ``doc_id``, ``copy``, ``start``, ``n_tokens`` and ``ids``, as
+    little-endian unsigned 32-bit integers.
     """
     places = keys.select("part", "doc_id", "copy", "start").groupBy("part")
     found = places.applyInArrow(_locate(folder), "doc_id long, copy long, start long, shard long, offset long, n_tokens long")

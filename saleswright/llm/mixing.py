@@ -156,7 +156,8 @@ def plan_mix(docs: DataFrame, seed: int = 0, block_words: int = BLOCK_WORDS) ->
         .select("source_key", "shard", "blocks", F.explode(F.expr("sequence(first, first + n - 1)")).alias("slot"))
         .select("source_key", "shard", chosen("source_key", "slot", "blocks").alias("block"), F.expr("slot div blocks").alias("pass"))
     )
-    return placed.join(goals.select("source_key", "target"), "source_key"), taken
+    # Stored, so that Spark plans the joins with its true size.
+    return placed.join(goals.select("source_key", "target"), "source_key"), stored(taken, "blocks-taken")
 
 
 def _parts(placed: DataFrame, block_words: int) -> DataFrame:

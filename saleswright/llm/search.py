@@ -153,8 +153,8 @@ def most_similar(docs: DataFrame, asks: Column, k: int = 10, query_terms: int =
 
     ``docs`` has ``doc_id`` and ``text``; ``asks`` is a condition on its rows.
     A query consists of the text's ``query_terms`` most telling words: those
-    with the highest count times inverse document frequency that also occur
-    in another text. All texts are searched, the asking one included. Returns
+    that score highest by BM25 in a text of mean length and also occur in
+    another text. All texts are searched, the asking one included. Returns
     ``query_id``, ``rank`` (ties: the smaller id, null last), ``doc_id`` and
     ``score``. Texts without such words have no matches.
 
@@ -172,7 +172,8 @@ def most_similar(docs: DataFrame, asks: Column, k: int = 10, query_terms: int =
     idf = F.log(1 + (F.lit(count) - F.col("texts") + 0.5) / (F.col("texts") + 0.5))
     asked = rows.where("asks").select("row", "doc_id", "text").mapInArrow(_postings(), _POSTINGS)
     weighed = asked.join(frequency.where("texts > 1"), "term").withColumn("weight", idf)
-    telling = Window.partitionBy("row").orderBy(F.desc(F.col("n") * F.col("weight")), "term")
+    worth = F.col("weight") * F.col("n") * (K1 + 1) / (F.col("n") + K1)
+    telling = Window.partitionBy("row").orderBy(F.desc(worth), "term")
     chosen = weighed.withColumn("place", F.row_number().over(telling)).where(F.col("place") <= query_terms)
     queries = chosen.select(F.col("row").alias("query_row"), F.col("doc_id").alias("query_id"), "term", "weight")
     queries = stored(queries.withColumn("block", _dealt("query_row", blocks)), "queries")

@@ -4,114 +4,135 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import feather
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from saleswright.llm.storage import stored
+from saleswright.llm.storage import make_folder, open_file, stored, write_bytes
 from saleswright.llm.words import slices, word_hashes
+from saleswright.session import new_work_dir
 
 K1, B = 1.2, 0.75
 QUERY_TERMS = 16
-SHARD_DOCS = 50_000
+#: A shard is closed at this many words; smaller inputs are merged up to the least.
+SHARD_WORDS, LEAST_SHARD_WORDS = 20_000_000, 4_000_000
 BLOCK_QUERIES = 5_000
 BLOCK_DOCS = 64
-_FILTER_BITS = 1 << 25
 #: Stands for a null id inside a shard; sorts after all others.
 _NO_ID = 2**63 - 1
-_POSTINGS = "row long, doc_id long, length long, term long, n long"
 
 
 def _terms(part: pa.RecordBatch):
+    """Per text: its words, how often each occurs, and the text's length."""
     hashes, bounds = word_hashes(part.column("text"))
     hashes = hashes.view(np.int64)
-    return [(np.unique(hashes[a:b], return_counts=True), b - a) for a, b in zip(bounds, bounds[1:])]
+    for a, b in zip(bounds, bounds[1:]):
+        terms, n = np.unique(hashes[a:b], return_counts=True)
+        yield terms, n.astype(np.int32), b - a
 
 
-def _document_counts(batches):
-    """In how many texts of a task each word occurs."""
+def _query_words(batches):
+    """One row per text and word."""
     for batch in batches:
-        found = [terms for part in slices(batch) for (terms, _), _ in _terms(part)]
-        term, n = np.unique(np.concatenate([*found, np.zeros(0, np.int64)]), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(term), pa.array(n)], names=["term", "n"])
+        for part in slices(batch):
+            terms, n, _ = zip(*_terms(part))
+            at = pa.array(np.repeat(np.arange(len(terms)), [len(t) for t in terms]))
+            yield pa.RecordBatch.from_arrays(
+                [part.column("query_row").take(at), part.column("query_id").take(at), pa.array(np.concatenate(terms)), pa.array(np.concatenate(n))],
+                names=["query_row", "query_id", "term", "n"],
+            )
+
+
+def _file(table: pa.Table) -> pa.Buffer:
+    sink = pa.BufferOutputStream()
+    feather.write_feather(table, sink, compression="zstd")
+    return sink.getvalue()
+
+
+def _write_shard(path: str, texts: list) -> pa.RecordBatch:
+    """Write the postings of ``texts`` by word; return each word's text count."""
+    texts.sort(key=lambda text: text[0])
+    doc_id, terms, n, length = zip(*texts)
+    number = np.repeat(np.arange(len(texts), dtype=np.int32), [len(t) for t in terms])
+    term, n = np.concatenate(terms), np.concatenate(n)
+    by_term = np.argsort(term, kind="stable")
+    term = term[by_term]
+    attempt = TaskContext.get().taskAttemptId()
+    write_bytes(f"{path}.postings", [_file(pa.table({"term": term, "doc": number[by_term], "n": n[by_term]}))], attempt)
+    write_bytes(f"{path}.texts", [_file(pa.table({"doc_id": np.array(doc_id, np.int64), "length": np.array(length, np.int64)}))], attempt)
+    found, count = np.unique(term, return_counts=True)
+    return pa.RecordBatch.from_arrays([pa.array([path] * len(found), pa.string()), pa.array(found), pa.array(count)], names=["shard", "term", "texts"])
+
+
+def _index(folder: str):
+    def write(batches):
+        part, shard, held, words = TaskContext.get().partitionId(), 0, [], 0
+        for batch in batches:
+            for some in slices(batch):
+                ids = some.column("doc_id").fill_null(_NO_ID).to_pylist()
+                held += [(doc_id, *found) for doc_id, found in zip(ids, _terms(some))]
+                words += sum(length for *_, length in held[-some.num_rows :])
+                if words >= SHARD_WORDS:
+                    yield _write_shard(f"{folder}/{part:05d}-{shard}", held)
+                    shard, held, words = shard + 1, [], 0
+        if held:
+            yield _write_shard(f"{folder}/{part:05d}-{shard}", held)
 
+    return write
 
-def _postings(wanted=None):
-    """One row per text and word, of the words that ``wanted`` may hold."""
 
-    def list_postings(batches):
-        for batch in batches:
-            for part in slices(batch):
-                rows = []
-                for i, ((terms, n), length) in enumerate(_terms(part)):
-                    if wanted is not None:
-                        ok = wanted.value[terms & (_FILTER_BITS - 1)]
-                        terms, n = terms[ok], n[ok]
-                    rows.append((np.full(len(terms), i), np.full(len(terms), length), terms, n))
-                at, length, terms, n = (np.concatenate([np.zeros(0, np.int64), *c]) for c in zip(*rows))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("row").take(pa.array(at)), part.column("doc_id").take(pa.array(at)), *map(pa.array, (length, terms, n))],
-                    names=["row", "doc_id", "length", "term", "n"],
-                )
-
-    return list_postings
-
-
-def _word_filter(terms: DataFrame):
-    """A bit per hash of ``terms``, of fixed size; more bits only pass more."""
-
-    def mark(batches):
-        bits = np.zeros(_FILTER_BITS, bool)
-        for batch in batches:
-            bits[batch.column(0).to_numpy() & (_FILTER_BITS - 1)] = True
-        yield pa.RecordBatch.from_arrays([pa.array([np.packbits(bits).tobytes()], pa.binary())], names=["bits"])
-
-    bits = np.zeros(_FILTER_BITS // 8, np.uint8)
-    for row in terms.repartition(4).mapInArrow(mark, "bits binary").toLocalIterator():
-        bits |= np.frombuffer(row.bits, np.uint8)
-    return terms.sparkSession.sparkContext.broadcast(np.unpackbits(bits).astype(bool))
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges, end to end."""
+    lengths = ends - starts
+    return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
 
 
 class ShardIndex:
     """Postings of one shard by word, with the best score of each block.
 
-    Documents are numbered, and ``BLOCK_DOCS`` numbers are a block. A query
-    adds up its words' best scores per block, visits blocks from the highest
-    sum down and stops where no document can reach the ``k`` best.
+    Documents are numbered by ascending id, and ``BLOCK_DOCS`` numbers are a
+    block. A query adds up its words' best scores per block, visits blocks from
+    the highest sum down and stops where no document can reach the ``k`` best.
     """
 
-    def __init__(self, docs: np.ndarray, terms: np.ndarray, scores: np.ndarray):
-        order = np.lexsort((docs, terms))
-        self.docs, self.scores = docs[order], scores[order]
-        self.terms, first = np.unique(terms[order], return_index=True)
-        self.first = np.append(first, len(order))
-        blocks = self.docs // BLOCK_DOCS
-        starts = np.flatnonzero(np.diff(blocks, prepend=-1) | np.diff(terms[order], prepend=terms[order][:1] - 1 if len(order) else 0))
-        self.block, self.block_start = blocks[starts], np.append(starts, len(order))
+    def __init__(self, path: str, mean_length: float):
+        with open_file(f"{path}.texts") as file:
+            self.doc_id, length = (c.to_numpy() for c in feather.read_table(file).columns)
+        with open_file(f"{path}.postings") as file:
+            term, self.docs, n = (c.to_numpy() for c in feather.read_table(file).columns)
+        norm = K1 * (1 - B + B * length / mean_length)
+        self.scores = n * (K1 + 1) / (n + norm[self.docs])
+        block = self.docs // BLOCK_DOCS
+        first = np.flatnonzero(np.concatenate([[True], term[1:] != term[:-1]])[: len(term)])
+        starts = np.flatnonzero(np.concatenate([[True], (term[1:] != term[:-1]) | (block[1:] != block[:-1])])[: len(term)])
+        self.terms, self.block = term[first], block[starts]
+        self.block_start = np.append(starts, len(term))
+        self.first_block = np.append(np.searchsorted(starts, first), len(starts))
         self.best = np.maximum.reduceat(self.scores, starts) if len(starts) else self.scores
-        self.first_block = np.searchsorted(starts, self.first)
 
     def top(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` best documents (ties: the smaller number) and scores."""
+        """The ``k`` best documents (ties: the smaller number) and scores.
+
+        All of ``terms`` must occur in the shard.
+        """
         at = np.searchsorted(self.terms, terms)
-        known = (at < len(self.terms)) & (self.terms[np.minimum(at, len(self.terms) - 1)] == terms)
-        lists = [(np.arange(self.first_block[t], self.first_block[t + 1]), w) for t, w in zip(at[known], weights[known])]
-        if not lists:
-            return np.zeros(0, np.int64), np.zeros(0)
-        entry, weight = np.concatenate([e for e, _ in lists]), np.concatenate([np.full(len(e), w) for e, w in lists])
-        block, place = np.unique(self.block[entry], return_inverse=True)
-        limit = np.bincount(place, weight * self.best[entry])
-        by_block = np.argsort(place, kind="stable")
-        ends = np.searchsorted(place[by_block], np.arange(len(block) + 1))
-        docs, scores = np.zeros(0, np.int64), np.zeros(0)
-        visit, done, step = np.argsort(-limit, kind="stable"), 0, 4
+        first, last = self.first_block[at], self.first_block[at + 1]
+        entry, weight = _ranges(first, last), np.repeat(weights, last - first)
+        block = self.block[entry]
+        limit = np.bincount(block, weight * self.best[entry])
+        visit = np.argsort(-limit, kind="stable")[: np.count_nonzero(limit)]
+        docs, scores, done, step = np.zeros(0, np.int64), np.zeros(0), 0, 8
         while done < len(visit) and (len(docs) < k or limit[visit[done]] >= scores[-1] - 1e-9):
-            some = np.concatenate([by_block[ends[b] : ends[b + 1]] for b in visit[done : done + step]])
+            now = np.zeros(len(limit), bool)
+            now[visit[done : done + step]] = True
             done, step = done + step, 2 * step
-            spans = [np.arange(self.block_start[e], self.block_start[e + 1]) for e in entry[some]]
-            posting = np.concatenate(spans)
-            doc, place_in = np.unique(self.docs[posting], return_inverse=True)
-            score = np.bincount(place_in, self.scores[posting] * np.repeat(weight[some], [len(s) for s in spans]))
-            docs, scores = np.concatenate([docs, doc]), np.concatenate([scores, score])
+            some = now[block]
+            start, end = self.block_start[entry[some]], self.block_start[entry[some] + 1]
+            posting = _ranges(start, end)
+            score = np.bincount(self.docs[posting], self.scores[posting] * np.repeat(weight[some], end - start))
+            doc = np.flatnonzero(score)
+            docs, scores = np.concatenate([docs, doc]), np.concatenate([scores, score[doc]])
             best = np.lexsort((docs, -np.round(scores, 9)))[:k]
             docs, scores = docs[best], scores[best]
         return docs, scores
@@ -120,34 +141,25 @@ class ShardIndex:
 def _search(k: int, mean_length: float):
     """Search one block of queries in one shard."""
 
-    def search(postings: pa.Table, queries: pa.Table) -> pa.Table:
-        plain = lambda table, name: table.column(name).to_numpy()
-        n, length = plain(postings, "n"), plain(postings, "length")
-        keys = np.stack([postings.column("doc_id").fill_null(_NO_ID).to_numpy(), plain(postings, "row")], axis=1)
-        docs, number = np.unique(keys, axis=0, return_inverse=True)
-        index = ShardIndex(number.ravel(), plain(postings, "term"), n * (K1 + 1) / (n + K1 * (1 - B + B * length / mean_length)))
-        query, term, weight = (plain(queries, c) for c in ("query_row", "term", "weight"))
-        order = np.argsort(query, kind="stable")
+    def search(asked: pa.Table) -> pa.Table:
+        index = ShardIndex(asked.column("shard")[0].as_py(), mean_length)
+        query, term, weight = (asked.column(c).to_numpy() for c in ("query_row", "term", "weight"))
+        order = np.lexsort((term, query))
         query, term, weight = query[order], term[order], weight[order]
         names, starts = np.unique(query, return_index=True)
         found = [index.top(term[a:b], weight[a:b], k) for a, b in zip(starts, [*starts[1:], len(query)])]
-        counts = [len(d) for d, _ in found]
-        best = np.concatenate([np.zeros(0, np.int64), *(d for d, _ in found)])
+        doc_id = index.doc_id[np.concatenate([docs for docs, _ in found])]
         return pa.table(
             {
-                "query_row": pa.array(np.repeat(names, counts), pa.int64()),
-                "doc_id": pa.array(docs[best, 0], pa.int64(), mask=docs[best, 0] == _NO_ID),
-                "score": pa.array(np.round(np.concatenate([np.zeros(0), *(s for _, s in found)]), 9)),
+                "query_row": np.repeat(names, [len(docs) for docs, _ in found]),
+                "doc_id": pa.array(doc_id, pa.int64(), mask=doc_id == _NO_ID),
+                "score": np.round(np.concatenate([scores for _, scores in found]), 9),
             }
         )
 
     return search
 
 
-def _dealt(column: str, parts: int):
-    return F.pmod(F.xxhash64(column), F.lit(parts))
-
-
 def most_similar(docs: DataFrame, asks: Column, k: int = 10, query_terms: int = QUERY_TERMS) -> DataFrame:
     """For each text where ``asks`` holds, the ``k`` best matches in ``docs``.
 
@@ -158,33 +170,31 @@ def most_similar(docs: DataFrame, asks: Column, k: int = 10, query_terms: int =
     ``query_id``, ``rank`` (ties: the smaller id, null last), ``doc_id`` and
     ``score``. Texts without such words have no matches.
 
-    Document frequencies and lengths are those of all texts. Texts are dealt
-    into shards and queries into blocks. A shard gets the queries' words that
-    occur in it, and the shards' best are merged.
+    Each task writes the index of its own texts to the shared work folder, so
+    postings are never shuffled. Document frequencies and lengths are those of
+    all texts. Queries go, in blocks, to the shards that hold their words, and
+    the shards' best are merged.
     """
     texts = docs.select("doc_id", "text", F.coalesce(asks, F.lit(False)).alias("asks"))
-    words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
-    count, asking, mean_length = texts.agg(F.count("*"), F.count_if("asks"), F.avg(words)).first()
-    shards, blocks = 1 + count // SHARD_DOCS, 1 + asking // BLOCK_QUERIES
-    rows = texts.withColumn("row", F.monotonically_increasing_id())
-
-    frequency = texts.select("text").mapInArrow(_document_counts, "term long, n long").groupBy("term").agg(F.sum("n").alias("texts"))
+    length = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
+    count, asking, words = texts.agg(F.count("*"), F.count_if("asks"), F.coalesce(F.sum(length), F.lit(0))).first()
+    folder = new_work_dir(docs.sparkSession, "search-index")
+    make_folder(folder)
+    whole = texts.select("doc_id", "text").coalesce(1 + words // LEAST_SHARD_WORDS)
+    index = stored(whole.mapInArrow(_index(folder), "shard string, term long, texts long"), "index-words")
+
+    frequency = index.groupBy("term").agg(F.sum("texts").alias("texts")).where("texts > 1")
     idf = F.log(1 + (F.lit(count) - F.col("texts") + 0.5) / (F.col("texts") + 0.5))
-    asked = rows.where("asks").select("row", "doc_id", "text").mapInArrow(_postings(), _POSTINGS)
-    weighed = asked.join(frequency.where("texts > 1"), "term").withColumn("weight", idf)
+    asked = texts.where("asks").select(F.monotonically_increasing_id().alias("query_row"), F.col("doc_id").alias("query_id"), "text")
+    asked = asked.mapInArrow(_query_words, "query_row long, query_id long, term long, n int")
     worth = F.col("weight") * F.col("n") * (K1 + 1) / (F.col("n") + K1)
-    telling = Window.partitionBy("row").orderBy(F.desc(worth), "term")
-    chosen = weighed.withColumn("place", F.row_number().over(telling)).where(F.col("place") <= query_terms)
-    queries = chosen.select(F.col("row").alias("query_row"), F.col("doc_id").alias("query_id"), "term", "weight")
-    queries = stored(queries.withColumn("block", _dealt("query_row", blocks)), "queries")
-
-    wanted = queries.select("term", "block").distinct()
-    postings = rows.select("row", "doc_id", "text").mapInArrow(_postings(_word_filter(wanted.select("term"))), _POSTINGS)
-    postings = stored(postings.join(wanted, "term").withColumn("shard", _dealt("row", shards)), "postings")
-    asked_there = postings.select("shard", "block", "term").distinct().join(queries.drop("query_id"), ["block", "term"])
-    asked_there = stored(asked_there, "asked-words")
-    found = postings.groupBy("shard", "block").cogroup(asked_there.groupBy("shard", "block"))
-    found = found.applyInArrow(_search(k, max(mean_length or 0.0, 1e-9)), "query_row long, doc_id long, score double")
+    telling = Window.partitionBy("query_row").orderBy(F.desc(worth), "term")
+    chosen = asked.join(frequency, "term").withColumn("weight", idf).withColumn("place", F.row_number().over(telling))
+    queries = stored(chosen.where(F.col("place") <= query_terms).select("query_row", "query_id", "term", "weight"), "queries")
+
+    block = F.pmod(F.xxhash64("query_row"), F.lit(1 + asking // BLOCK_QUERIES))
+    there = index.select("shard", "term").join(queries.select("query_row", "term", "weight", block.alias("block")), "term")
+    found = there.groupBy("shard", "block").applyInArrow(_search(k, max(words / max(count, 1), 1e-9)), "query_row long, doc_id long, score double")
     ranked = Window.partitionBy("query_row").orderBy(F.desc("score"), F.col("doc_id").asc_nulls_last())
     best = found.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
     names = queries.select("query_row", "query_id").distinct()

@@ -9,7 +9,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from saleswright.llm.storage import make_folder, open_file, stored, write_bytes
+from saleswright.llm.storage import list_files, make_folder, open_file, stored, write_bytes
 from saleswright.llm.words import slices, word_hashes
 from saleswright.session import new_work_dir
 
@@ -17,7 +17,7 @@ K1, B = 1.2, 0.75
 QUERY_TERMS = 16
 #: A shard is closed at this many words; smaller inputs are merged up to the least.
 SHARD_WORDS, LEAST_SHARD_WORDS = 20_000_000, 4_000_000
-BLOCK_QUERIES = 5_000
+BLOCK_QUERIES = 2_500
 BLOCK_DOCS = 64
 #: Stands for a null id inside a shard; sorts after all others.
 _NO_ID = 2**63 - 1
@@ -50,6 +50,11 @@ def _file(table: pa.Table) -> pa.Buffer:
     return sink.getvalue()
 
 
+def _columns(path: str) -> list[np.ndarray]:
+    with open_file(path) as file:
+        return [column.to_numpy() for column in feather.read_table(file).columns]
+
+
 def _write_shard(path: str, texts: list) -> pa.RecordBatch:
     """Write the postings of ``texts`` by word; return each word's text count."""
     texts.sort(key=lambda text: text[0])
@@ -57,12 +62,15 @@ def _write_shard(path: str, texts: list) -> pa.RecordBatch:
     number = np.repeat(np.arange(len(texts), dtype=np.int32), [len(t) for t in terms])
     term, n = np.concatenate(terms), np.concatenate(n)
     by_term = np.argsort(term, kind="stable")
-    term = term[by_term]
-    attempt = TaskContext.get().taskAttemptId()
-    write_bytes(f"{path}.postings", [_file(pa.table({"term": term, "doc": number[by_term], "n": n[by_term]}))], attempt)
-    write_bytes(f"{path}.texts", [_file(pa.table({"doc_id": np.array(doc_id, np.int64), "length": np.array(length, np.int64)}))], attempt)
     found, count = np.unique(term, return_counts=True)
-    return pa.RecordBatch.from_arrays([pa.array([path] * len(found), pa.string()), pa.array(found), pa.array(count)], names=["shard", "term", "texts"])
+    files = {
+        "texts": {"doc_id": np.array(doc_id, np.int64), "length": np.array(length, np.int64)},
+        "words": {"term": found, "texts": count},
+        "postings": {"doc": number[by_term], "n": n[by_term]},
+    }
+    for kind, columns in files.items():
+        write_bytes(f"{path}.{kind}", [_file(pa.table(columns))], TaskContext.get().taskAttemptId())
+    return pa.RecordBatch.from_arrays([pa.array(found), pa.array(count)], names=["term", "texts"])
 
 
 def _index(folder: str):
@@ -89,41 +97,41 @@ def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 class ShardIndex:
-    """Postings of one shard by word, with the best score of each block.
+    """One shard's postings of some words, with the best score of each block.
 
     Documents are numbered by ascending id, and ``BLOCK_DOCS`` numbers are a
     block. A query adds up its words' best scores per block, visits blocks from
     the highest sum down and stops where no document can reach the ``k`` best.
     """
 
-    def __init__(self, path: str, mean_length: float):
-        with open_file(f"{path}.texts") as file:
-            self.doc_id, length = (c.to_numpy() for c in feather.read_table(file).columns)
-        with open_file(f"{path}.postings") as file:
-            term, self.docs, n = (c.to_numpy() for c in feather.read_table(file).columns)
+    def __init__(self, path: str, wanted: np.ndarray, mean_length: float):
+        self.doc_id, length = _columns(f"{path}.texts")
+        terms, texts = _columns(f"{path}.words")
+        end = np.cumsum(texts)
+        held = np.isin(terms, wanted)
+        self.terms, size = terms[held], texts[held]
+        place = _ranges(end[held] - size, end[held])
+        self.docs, n = (c[place] for c in _columns(f"{path}.postings"))
         norm = K1 * (1 - B + B * length / mean_length)
         self.scores = n * (K1 + 1) / (n + norm[self.docs])
-        block = self.docs // BLOCK_DOCS
-        first = np.flatnonzero(np.concatenate([[True], term[1:] != term[:-1]])[: len(term)])
-        starts = np.flatnonzero(np.concatenate([[True], (term[1:] != term[:-1]) | (block[1:] != block[:-1])])[: len(term)])
-        self.terms, self.block = term[first], block[starts]
-        self.block_start = np.append(starts, len(term))
-        self.first_block = np.append(np.searchsorted(starts, first), len(starts))
+        word, block = np.repeat(np.arange(len(size)), size), self.docs // BLOCK_DOCS
+        starts = np.flatnonzero(np.diff(word, prepend=-1) | np.diff(block, prepend=-1))
+        self.block, self.block_start = block[starts], np.append(starts, len(word))
+        self.first_block = np.searchsorted(word[starts], np.arange(len(size) + 1))
         self.best = np.maximum.reduceat(self.scores, starts) if len(starts) else self.scores
 
-    def top(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` best documents (ties: the smaller number) and scores.
-
-        All of ``terms`` must occur in the shard.
-        """
+    def improve(self, best: tuple[np.ndarray, np.ndarray], terms: np.ndarray, weights: np.ndarray, k: int):
+        """The ``k`` best ids (ties: the smaller) and scores of ``best`` and this shard."""
         at = np.searchsorted(self.terms, terms)
-        first, last = self.first_block[at], self.first_block[at + 1]
-        entry, weight = _ranges(first, last), np.repeat(weights, last - first)
+        known = np.append(self.terms, 0)[at] == terms
+        known &= at < len(self.terms)
+        first, last = self.first_block[at[known]], self.first_block[at[known] + 1]
+        entry, weight = _ranges(first, last), np.repeat(weights[known], last - first)
         block = self.block[entry]
         limit = np.bincount(block, weight * self.best[entry])
         visit = np.argsort(-limit, kind="stable")[: np.count_nonzero(limit)]
-        docs, scores, done, step = np.zeros(0, np.int64), np.zeros(0), 0, 8
-        while done < len(visit) and (len(docs) < k or limit[visit[done]] >= scores[-1] - 1e-9):
+        (ids, scores), done, step = best, 0, 8
+        while done < len(visit) and (len(ids) < k or limit[visit[done]] >= scores[-1] - 1e-9):
             now = np.zeros(len(limit), bool)
             now[visit[done : done + step]] = True
             done, step = done + step, 2 * step
@@ -132,29 +140,37 @@ class ShardIndex:
             posting = _ranges(start, end)
             score = np.bincount(self.docs[posting], self.scores[posting] * np.repeat(weight[some], end - start))
             doc = np.flatnonzero(score)
-            docs, scores = np.concatenate([docs, doc]), np.concatenate([scores, score[doc]])
-            best = np.lexsort((docs, -np.round(scores, 9)))[:k]
-            docs, scores = docs[best], scores[best]
-        return docs, scores
-
-
-def _search(k: int, mean_length: float):
-    """Search one block of queries in one shard."""
-
-    def search(asked: pa.Table) -> pa.Table:
-        index = ShardIndex(asked.column("shard")[0].as_py(), mean_length)
-        query, term, weight = (asked.column(c).to_numpy() for c in ("query_row", "term", "weight"))
-        order = np.lexsort((term, query))
-        query, term, weight = query[order], term[order], weight[order]
-        names, starts = np.unique(query, return_index=True)
-        found = [index.top(term[a:b], weight[a:b], k) for a, b in zip(starts, [*starts[1:], len(query)])]
-        doc_id = index.doc_id[np.concatenate([docs for docs, _ in found])]
-        return pa.table(
-            {
-                "query_row": np.repeat(names, [len(docs) for docs, _ in found]),
-                "doc_id": pa.array(doc_id, pa.int64(), mask=doc_id == _NO_ID),
-                "score": np.round(np.concatenate([scores for _, scores in found]), 9),
-            }
+            ids, scores = np.concatenate([ids, self.doc_id[doc]]), np.concatenate([scores, np.round(score[doc], 9)])
+            order = np.lexsort((ids, -scores))[:k]
+            ids, scores = ids[order], scores[order]
+        return ids, scores
+
+
+def _search(folder: str, k: int, mean_length: float):
+    """Search a task's queries in one shard after the other."""
+
+    def search(batches):
+        asked = [batch for batch in batches if batch.num_rows]
+        if not asked:
+            return
+        asked = pa.Table.from_batches(asked).sort_by([("query_row", "ascending"), ("term", "ascending")])
+        row, term, weight = (asked.column(c).to_numpy() for c in ("query_row", "term", "weight"))
+        starts = np.flatnonzero(np.diff(row, prepend=-1))
+        queries = [(term[a:b], weight[a:b]) for a, b in zip(starts, [*starts[1:], len(row)])]
+        best, wanted = [(np.zeros(0, np.int64), np.zeros(0))] * len(queries), np.unique(term)
+        for path in list_files(folder, ".postings"):
+            index = ShardIndex(path.removesuffix(".postings"), wanted, mean_length)
+            best = [index.improve(found, *query, k) for found, query in zip(best, queries)]
+        sizes = [len(ids) for ids, _ in best]
+        ids = np.concatenate([ids for ids, _ in best])
+        yield pa.RecordBatch.from_arrays(
+            [
+                asked.column("query_id").combine_chunks().take(pa.array(np.repeat(starts, sizes))),
+                pa.array(np.concatenate([np.arange(1, n + 1, dtype=np.int32) for n in sizes])),
+                pa.array(ids, pa.int64(), mask=ids == _NO_ID),
+                pa.array(np.concatenate([scores for _, scores in best])),
+            ],
+            names=["query_id", "rank", "doc_id", "score"],
         )
 
     return search
@@ -172,8 +188,8 @@ def most_similar(docs: DataFrame, asks: Column, k: int = 10, query_terms: int =
 
     Each task writes the index of its own texts to the shared work folder, so
     postings are never shuffled. Document frequencies and lengths are those of
-    all texts. Queries go, in blocks, to the shards that hold their words, and
-    the shards' best are merged.
+    all texts. A task takes a block of queries through all shards and keeps
+    their best so far, which also tells it what to skip in the next shard.
     """
     texts = docs.select("doc_id", "text", F.coalesce(asks, F.lit(False)).alias("asks"))
     length = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
@@ -181,7 +197,7 @@ def most_similar(docs: DataFrame, asks: Column, k: int = 10, query_terms: int =
     folder = new_work_dir(docs.sparkSession, "search-index")
     make_folder(folder)
     whole = texts.select("doc_id", "text").coalesce(1 + words // LEAST_SHARD_WORDS)
-    index = stored(whole.mapInArrow(_index(folder), "shard string, term long, texts long"), "index-words")
+    index = stored(whole.mapInArrow(_index(folder), "term long, texts long"), "index-words")
 
     frequency = index.groupBy("term").agg(F.sum("texts").alias("texts")).where("texts > 1")
     idf = F.log(1 + (F.lit(count) - F.col("texts") + 0.5) / (F.col("texts") + 0.5))
@@ -190,12 +206,6 @@ def most_similar(docs: DataFrame, asks: Column, k: int = 10, query_terms: int =
     worth = F.col("weight") * F.col("n") * (K1 + 1) / (F.col("n") + K1)
     telling = Window.partitionBy("query_row").orderBy(F.desc(worth), "term")
     chosen = asked.join(frequency, "term").withColumn("weight", idf).withColumn("place", F.row_number().over(telling))
-    queries = stored(chosen.where(F.col("place") <= query_terms).select("query_row", "query_id", "term", "weight"), "queries")
-
-    block = F.pmod(F.xxhash64("query_row"), F.lit(1 + asking // BLOCK_QUERIES))
-    there = index.select("shard", "term").join(queries.select("query_row", "term", "weight", block.alias("block")), "term")
-    found = there.groupBy("shard", "block").applyInArrow(_search(k, max(words / max(count, 1), 1e-9)), "query_row long, doc_id long, score double")
-    ranked = Window.partitionBy("query_row").orderBy(F.desc("score"), F.col("doc_id").asc_nulls_last())
-    best = found.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
-    names = queries.select("query_row", "query_id").distinct()
-    return best.join(names, "query_row").select("query_id", "rank", "doc_id", "score")
+    queries = chosen.where(F.col("place") <= query_terms).select("query_row", "query_id", "term", "weight")
+    search = _search(folder, k, max(words / max(count, 1), 1e-9))
+    return queries.repartition(1 + asking // BLOCK_QUERIES, "query_row").mapInArrow(search, "query_id long, rank int, doc_id long, score double")

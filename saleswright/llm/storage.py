@@ -38,6 +38,13 @@ def make_folder(path: str) -> None:
     files.create_dir(target, recursive=True)
 
 
+def list_files(path: str, ending: str) -> list[str]:
+    """The paths in a folder that end in ``ending``, in order."""
+    files, target = fs.FileSystem.from_uri(path)
+    names = sorted(f.base_name for f in files.get_file_info(fs.FileSelector(target)))
+    return [f"{path}/{name}" for name in names if name.endswith(ending)]
+
+
 def open_file(path: str):
     """A file of the shared folder, open for reading at any offset."""
     files, target = fs.FileSystem.from_uri(path)

@@ -24,7 +24,7 @@ from saleswright.session import new_work_dir
 from saleswright.sinks import write_table
 from saleswright.sinks.parquet import table_fingerprint
 from saleswright.sources import landing
-from saleswright.sources.tables import feed_columns, read_table, table_path
+from saleswright.sources.tables import feed_columns, read_table, table_bytes, table_path
 
 FEED = "retail_lines"
 
@@ -426,6 +426,7 @@ def full_refresh(spark, folder, store_root: str | None = None, run_id: str | Non
     outcome = job.full_refresh(
         _feed(spark, folder), store, run_id, digest[:12], clock,
         source_path=table_path(folder, FEED), source_hash=digest,
+        file_bytes=table_bytes(spark, folder, FEED),
     )
     return outcome.summary(spark)
 

@@ -97,6 +97,7 @@ def full_refresh(
     source_path: str = "",
     source_hash: str | None = None,
     file_bytes: int = 0,
+    archived_path: str | None = None,
     thresholds: Thresholds = Thresholds(),
     stop_after: str | None = None,
     raise_on_failure: bool = False,
@@ -112,7 +113,8 @@ def full_refresh(
     outcome = RunOutcome(run_id, history.STATUS_RUNNING, source_version)
     try:
         return _refresh(
-            feed, store, outcome, clock, source_path, source_hash, file_bytes, thresholds, stop_after, raise_on_failure
+            feed, store, outcome, clock, source_path, source_hash, file_bytes,
+            source_path if archived_path is None else archived_path, thresholds, stop_after, raise_on_failure,
         )
     except (StopRequested, SchemaDriftError, quality.DataQualityError):
         raise
@@ -129,6 +131,7 @@ def _refresh(
     source_path: str,
     source_hash: str,
     file_bytes: int,
+    archived_path: str,
     thresholds: Thresholds,
     stop_after: str | None,
     raise_on_failure: bool,
@@ -140,7 +143,7 @@ def _refresh(
             raise StopRequested(step)
 
     store.record_event(history.start_event(spark, run_id, source_hash, source_path, clock))
-    store.merge_version(history.version_arrival(spark, source_hash, source_path, file_bytes, clock))
+    store.merge_version(history.version_arrival(spark, source_hash, archived_path, file_bytes, clock))
     stop_if("started")
 
     drift = feed_drift(feed)

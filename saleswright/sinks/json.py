@@ -12,9 +12,9 @@ ALERT_SCHEMA = f"run_id string, alerts array<{_CHECK}>, at timestamp"
 REPORT_SCHEMA = f"run_id string, checked_at_utc timestamp, checks array<{_CHECK}>"
 
 
-def write_json_documents(df: DataFrame, path: str) -> None:
-    """Append one JSON document per row under ``path``."""
-    df.write.mode("append").option("timestampFormat", _TIME_FORMAT).json(path)
+def write_json_documents(df: DataFrame, path: str, *folders: str) -> None:
+    """Append one JSON document per row under ``path``, in folders by the columns ``folders``."""
+    df.write.mode("append").partitionBy(*folders).option("timestampFormat", _TIME_FORMAT).json(path)
 
 
 def append_json_lines(df: DataFrame, path: str) -> None:
@@ -22,10 +22,10 @@ def append_json_lines(df: DataFrame, path: str) -> None:
     df.write.mode("append").option("timestampFormat", _TIME_FORMAT).json(path)
 
 
-def read_json_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_json_or_empty(spark: SparkSession, path: str, schema: str, files: str = "*") -> DataFrame:
     """JSON rows at ``path`` with ``schema``, or none if nothing was written yet."""
     try:
-        return spark.read.schema(schema).option("timestampFormat", _TIME_FORMAT).json(path)
+        return spark.read.schema(schema).option("timestampFormat", _TIME_FORMAT).option("pathGlobFilter", files).json(path)
     except AnalysisException as error:
         if "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error):
             return spark.createDataFrame([], schema)

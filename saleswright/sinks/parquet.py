@@ -28,10 +28,10 @@ def append_table(df: DataFrame, path: str) -> None:
     df.write.mode("append").option("compression", "zstd").parquet(path)
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: StructType | str, files: str = "*") -> DataFrame:
     """The table at ``path``, or an empty one with ``schema`` if none exists yet."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).option("pathGlobFilter", files).parquet(path)
     except AnalysisException as error:
         if "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error):
             return spark.createDataFrame([], schema)

@@ -16,6 +16,12 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def table_bytes(spark: SparkSession, folder: str, name: str) -> int:
+    """Size of a table's files; their content is not read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(folder, name))
+    return files.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 

@@ -6,6 +6,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
+#: Features summed at a time, which bounds the memory of a step.
+_SPAN = 1 << 20
+
 
 def sigmoid(x):
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
@@ -38,9 +41,10 @@ def fit_ordinal(
     start = np.maximum.accumulate(np.log((1 - share) / share) + 1e-3 * np.arange(levels - 1))
     theta = np.concatenate([np.zeros(features), start[:1], np.log(np.maximum(np.diff(start), 1e-3))])
     mean, square = np.zeros_like(theta), np.zeros_like(theta)
+    spans = [slice(a, a + _SPAN) for a in range(0, len(rows), _SPAN)]
     for step in range(1, steps + 1):
         weights, cuts = theta[:features], np.cumsum(np.concatenate([theta[features : features + 1], np.exp(theta[features + 1 :])]))
-        scores = np.bincount(rows, values * weights[columns], minlength=count)
+        scores = sum((np.bincount(rows[s], values[s] * weights[columns[s]], minlength=count) for s in spans), np.zeros(count))
         edges = np.concatenate([[-np.inf], cuts, [np.inf]])
         over, above = sigmoid(scores - edges[grades]), sigmoid(scores - edges[grades + 1])
         slope = (over + above - 1) / max(1, count)
@@ -50,7 +54,8 @@ def fit_ordinal(
         np.add.at(by_cut, grades + 1, -above * (1 - above) / chance)
         by_cut = by_cut[1:-1] / max(1, count)
         steps_down = np.cumsum(by_cut[::-1])[::-1] * np.concatenate([[1], np.exp(theta[features + 1 :])])
-        gradient = np.concatenate([np.bincount(columns, values * slope[rows], minlength=features) + penalty * weights, steps_down])
+        pull = sum((np.bincount(columns[s], values[s] * slope[rows[s]], minlength=features) for s in spans), penalty * weights)
+        gradient = np.concatenate([pull, steps_down])
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         rate = 0.1 * min(1, 2 * (1 - step / (steps + 1)))
         theta = theta - rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)

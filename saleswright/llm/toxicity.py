@@ -98,11 +98,14 @@ def learn_toxicity(labelled: DataFrame, docs_per_label: int = DOCS_PER_LABEL, fe
 
     texts = sample.mapInArrow(chosen, "label int, slots binary").orderBy("label", "slots").toPandas()
     found = [np.frombuffer(s, np.int32) for s in texts["slots"]]
-    slots = np.concatenate([*found, np.zeros(0, np.int32)]).astype(np.int64)
-    places = np.unique(slots)
+    slots = np.concatenate([*found, np.zeros(0, np.int32)])
+    place = np.zeros(SLOTS, np.int32)
+    place[slots] = 1
+    places = np.flatnonzero(place)
+    place[places] = np.arange(len(places))
     model = fit_ordinal(
-        np.repeat(np.arange(len(found)), [len(f) for f in found]),
-        np.searchsorted(places, slots),
+        np.repeat(np.arange(len(found), dtype=np.int32), [len(f) for f in found]),
+        place[slots],
         ratios[slots],
         texts["label"].to_numpy(np.int64),
         len(places),

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import feather
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saleswright.llm.storage import list_files, make_folder, open_file, stored, write_bytes
@@ -14,11 +14,13 @@ from saleswright.llm.words import slices, word_hashes
 from saleswright.session import new_work_dir
 
 K1, B = 1.2, 0.75
-QUERY_TERMS = 16
 #: A shard is closed at this many words; smaller inputs are merged up to the least.
 SHARD_WORDS, LEAST_SHARD_WORDS = 20_000_000, 4_000_000
 BLOCK_QUERIES = 2_500
-BLOCK_DOCS = 64
+#: Words in at least one of so many texts of a shard are scored by matrix product.
+COMMON_IN = 30
+#: Numbers in a shard's table of common words, and scores held at a time.
+TABLE_CELLS, SCORES_HELD = 16_000_000, 4_000_000
 #: Stands for a null id inside a shard; sorts after all others.
 _NO_ID = 2**63 - 1
 
@@ -33,14 +35,14 @@ def _terms(part: pa.RecordBatch):
 
 
 def _query_words(batches):
-    """One row per text and word."""
+    """One row per text and distinct word."""
     for batch in batches:
         for part in slices(batch):
-            terms, n, _ = zip(*_terms(part))
+            terms, _, _ = zip(*_terms(part))
             at = pa.array(np.repeat(np.arange(len(terms)), [len(t) for t in terms]))
             yield pa.RecordBatch.from_arrays(
-                [part.column("query_row").take(at), part.column("query_id").take(at), pa.array(np.concatenate(terms)), pa.array(np.concatenate(n))],
-                names=["query_row", "query_id", "term", "n"],
+                [part.column("query_row").take(at), part.column("query_id").take(at), pa.array(np.concatenate(terms))],
+                names=["query_row", "query_id", "term"],
             )
 
 
@@ -97,53 +99,57 @@ def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 class ShardIndex:
-    """One shard's postings of some words, with the best score of each block.
+    """One shard's postings, for queries made of the ``wanted`` words.
 
-    Documents are numbered by ascending id, and ``BLOCK_DOCS`` numbers are a
-    block. A query adds up its words' best scores per block, visits blocks from
-    the highest sum down and stops where no document can reach the ``k`` best.
+    ``wanted`` is sorted, and queries name its words by their place in it.
+    A whole text shares a few words with nearly every other, so that bounds on
+    groups of documents rule out hardly any: every document is scored. Words
+    that many texts hold are columns of numbers, which a matrix product weighs
+    for many queries at once. The postings of all others are added one by one.
     """
 
     def __init__(self, path: str, wanted: np.ndarray, mean_length: float):
         self.doc_id, length = _columns(f"{path}.texts")
         terms, texts = _columns(f"{path}.words")
-        end = np.cumsum(texts)
-        held = np.isin(terms, wanted)
-        self.terms, size = terms[held], texts[held]
-        place = _ranges(end[held] - size, end[held])
-        self.docs, n = (c[place] for c in _columns(f"{path}.postings"))
+        self.docs, n = _columns(f"{path}.postings")
         norm = K1 * (1 - B + B * length / mean_length)
         self.scores = n * (K1 + 1) / (n + norm[self.docs])
-        word, block = np.repeat(np.arange(len(size)), size), self.docs // BLOCK_DOCS
-        starts = np.flatnonzero(np.diff(word, prepend=-1) | np.diff(block, prepend=-1))
-        self.block, self.block_start = block[starts], np.append(starts, len(word))
-        self.first_block = np.searchsorted(word[starts], np.arange(len(size) + 1))
-        self.best = np.maximum.reduceat(self.scores, starts) if len(starts) else self.scores
-
-    def improve(self, best: tuple[np.ndarray, np.ndarray], terms: np.ndarray, weights: np.ndarray, k: int):
-        """The ``k`` best ids (ties: the smaller) and scores of ``best`` and this shard."""
-        at = np.searchsorted(self.terms, terms)
-        known = np.append(self.terms, 0)[at] == terms
-        known &= at < len(self.terms)
-        first, last = self.first_block[at[known]], self.first_block[at[known] + 1]
-        entry, weight = _ranges(first, last), np.repeat(weights[known], last - first)
-        block = self.block[entry]
-        limit = np.bincount(block, weight * self.best[entry])
-        visit = np.argsort(-limit, kind="stable")[: np.count_nonzero(limit)]
-        (ids, scores), done, step = best, 0, 8
-        while done < len(visit) and (len(ids) < k or limit[visit[done]] >= scores[-1] - 1e-9):
-            now = np.zeros(len(limit), bool)
-            now[visit[done : done + step]] = True
-            done, step = done + step, 2 * step
-            some = now[block]
-            start, end = self.block_start[entry[some]], self.block_start[entry[some] + 1]
-            posting = _ranges(start, end)
-            score = np.bincount(self.docs[posting], self.scores[posting] * np.repeat(weight[some], end - start))
-            doc = np.flatnonzero(score)
-            ids, scores = np.concatenate([ids, self.doc_id[doc]]), np.concatenate([scores, np.round(score[doc], 9)])
+        at = np.searchsorted(terms, wanted)
+        held = (np.append(terms, 0)[at] == wanted) & (at < len(terms))
+        size = np.where(held, np.append(texts, 0)[at], 0)
+        self.end = np.append(np.cumsum(texts), 0)[at]
+        self.start = self.end - size
+        common = np.flatnonzero(size * COMMON_IN >= len(self.doc_id))
+        common = common[np.argsort(-size[common], kind="stable")][: TABLE_CELLS // len(self.doc_id)]
+        self.row = np.full(len(wanted), -1)
+        self.row[common] = np.arange(len(common))
+        self.table = np.zeros((len(common), len(self.doc_id)))
+        posting = _ranges(self.start[common], self.end[common])
+        self.table[np.repeat(np.arange(len(common)), size[common]), self.docs[posting]] = self.scores[posting]
+
+    def _totals(self, queries: list[tuple[np.ndarray, np.ndarray]]):
+        """Per query, the scores of all documents."""
+        step = max(1, SCORES_HELD // len(self.doc_id))
+        for some in (queries[a : a + step] for a in range(0, len(queries), step)):
+            weighed = np.zeros((len(some), len(self.table)))
+            for to, (words, weights) in zip(weighed, some):
+                row = self.row[words]
+                to[row[row >= 0]] = weights[row >= 0]
+            for total, (words, weights) in zip(weighed @ self.table, some):
+                rare = self.row[words] < 0
+                start, end = self.start[words[rare]], self.end[words[rare]]
+                posting = _ranges(start, end)
+                yield total + np.bincount(self.docs[posting], self.scores[posting] * np.repeat(weights[rare], end - start), len(total))
+
+    def improve(self, best: list[tuple[np.ndarray, np.ndarray]], queries: list[tuple[np.ndarray, np.ndarray]], k: int):
+        """Per query, the ``k`` best ids (ties: the smaller) and scores of ``best`` and this shard."""
+        for (ids, scores), total in zip(best, self._totals(queries)):
+            doc = np.flatnonzero(total >= scores[-1] - 1e-9 if len(ids) == k else total)
+            if len(doc) > k:
+                doc = doc[total[doc] >= np.partition(total[doc], -k)[-k] - 1e-9]
+            ids, scores = np.concatenate([ids, self.doc_id[doc]]), np.concatenate([scores, np.round(total[doc], 9)])
             order = np.lexsort((ids, -scores))[:k]
-            ids, scores = ids[order], scores[order]
-        return ids, scores
+            yield ids[order], scores[order]
 
 
 def _search(folder: str, k: int, mean_length: float):
@@ -156,11 +162,11 @@ def _search(folder: str, k: int, mean_length: float):
         asked = pa.Table.from_batches(asked).sort_by([("query_row", "ascending"), ("term", "ascending")])
         row, term, weight = (asked.column(c).to_numpy() for c in ("query_row", "term", "weight"))
         starts = np.flatnonzero(np.diff(row, prepend=-1))
-        queries = [(term[a:b], weight[a:b]) for a, b in zip(starts, [*starts[1:], len(row)])]
-        best, wanted = [(np.zeros(0, np.int64), np.zeros(0))] * len(queries), np.unique(term)
+        wanted, word = np.unique(term, return_inverse=True)
+        queries = [(word[a:b], weight[a:b]) for a, b in zip(starts, [*starts[1:], len(row)])]
+        best = [(np.zeros(0, np.int64), np.zeros(0))] * len(queries)
         for path in list_files(folder, ".postings"):
-            index = ShardIndex(path.removesuffix(".postings"), wanted, mean_length)
-            best = [index.improve(found, *query, k) for found, query in zip(best, queries)]
+            best = list(ShardIndex(path.removesuffix(".postings"), wanted, mean_length).improve(best, queries, k))
         sizes = [len(ids) for ids, _ in best]
         ids = np.concatenate([ids for ids, _ in best])
         yield pa.RecordBatch.from_arrays(
@@ -176,20 +182,19 @@ def _search(folder: str, k: int, mean_length: float):
     return search
 
 
-def most_similar(docs: DataFrame, asks: Column, k: int = 10, query_terms: int = QUERY_TERMS) -> DataFrame:
+def most_similar(docs: DataFrame, asks: Column, k: int = 10) -> DataFrame:
     """For each text where ``asks`` holds, the ``k`` best matches in ``docs``.
 
     ``docs`` has ``doc_id`` and ``text``; ``asks`` is a condition on its rows.
-    A query consists of the text's ``query_terms`` most telling words: those
-    that score highest by BM25 in a text of mean length and also occur in
-    another text. All texts are searched, the asking one included. Returns
-    ``query_id``, ``rank`` (ties: the smaller id, null last), ``doc_id`` and
-    ``score``. Texts without such words have no matches.
+    A query consists of all distinct words of its text. All texts are searched,
+    the asking one included. Returns ``query_id``, ``rank`` (ties: the smaller
+    id, null last), ``doc_id`` and ``score``. Texts without words have no
+    matches.
 
     Each task writes the index of its own texts to the shared work folder, so
     postings are never shuffled. Document frequencies and lengths are those of
     all texts. A task takes a block of queries through all shards and keeps
-    their best so far, which also tells it what to skip in the next shard.
+    their best so far. The work grows with the queries times the texts.
     """
     texts = docs.select("doc_id", "text", F.coalesce(asks, F.lit(False)).alias("asks"))
     length = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
@@ -199,13 +204,10 @@ def most_similar(docs: DataFrame, asks: Column, k: int = 10, query_terms: int =
     whole = texts.select("doc_id", "text").coalesce(1 + words // LEAST_SHARD_WORDS)
     index = stored(whole.mapInArrow(_index(folder), "term long, texts long"), "index-words")
 
-    frequency = index.groupBy("term").agg(F.sum("texts").alias("texts")).where("texts > 1")
+    frequency = index.groupBy("term").agg(F.sum("texts").alias("texts"))
     idf = F.log(1 + (F.lit(count) - F.col("texts") + 0.5) / (F.col("texts") + 0.5))
     asked = texts.where("asks").select(F.monotonically_increasing_id().alias("query_row"), F.col("doc_id").alias("query_id"), "text")
-    asked = asked.mapInArrow(_query_words, "query_row long, query_id long, term long, n int")
-    worth = F.col("weight") * F.col("n") * (K1 + 1) / (F.col("n") + K1)
-    telling = Window.partitionBy("query_row").orderBy(F.desc(worth), "term")
-    chosen = asked.join(frequency, "term").withColumn("weight", idf).withColumn("place", F.row_number().over(telling))
-    queries = chosen.where(F.col("place") <= query_terms).select("query_row", "query_id", "term", "weight")
+    asked = asked.mapInArrow(_query_words, "query_row long, query_id long, term long")
+    queries = asked.join(frequency, "term").select("query_row", "query_id", "term", idf.alias("weight"))
     search = _search(folder, k, max(words / max(count, 1), 1e-9))
     return queries.repartition(1 + asking // BLOCK_QUERIES, "query_row").mapInArrow(search, "query_id long, rank int, doc_id long, score double")

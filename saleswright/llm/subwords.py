@@ -27,7 +27,6 @@ class SubwordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
         (self.mark,) = self._ids(self.MARK)
         self.known: dict[str, bytes] = {}
         self.largest_id = max(self.tokenizer.get_vocab(with_added_tokens=True).values())

@@ -25,6 +25,6 @@ def table(spark):
 def odd_rows():
     """Made-up texts: null, empty, blank, very long, repeated, with null ids and sources."""
     long = " ".join(f"word{i % 977} and{i}" for i in range(30_000))
-    texts = [None, "", "  \n\t ", "Hello, world!", "hello world", "a", "Ünïcode ’quotes’ \x01 \x1f 数字 12", long]
+    texts = [None, "", "  \n\t ", "Hello, world!", "hello world", "a", "Ünïcode ’quotes’ \x01 \x1f 数字 12", long, "end <|endoftext|> of<|startoftext|>text"]
     rows = [(i, text, ("b", "a", None)[i % 3]) for i, text in enumerate(texts)]
     return rows + [(3, "Hello, world!", "b"), (20, "Hello, world!", "a"), (None, "Hello, world!", None), (None, None, None)]

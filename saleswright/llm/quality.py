@@ -38,10 +38,11 @@ def _features(batches):
             yield pa.RecordBatch.from_arrays(
                 [
                     part.column("grade"),
+                    part.column("stands_for"),
                     pa.array([slot.astype(np.int32).tobytes() for slot, _ in counted], pa.binary()),
                     pa.array([(_UNIT * n / max(1, n.sum())).astype(np.float32).tobytes() for _, n in counted], pa.binary()),
                 ],
-                names=["grade", "slots", "shares"],
+                names=["grade", "stands_for", "slots", "shares"],
             )
 
 
@@ -49,12 +50,13 @@ def learn_quality(rated: DataFrame, docs_per_grade: int = DOCS_PER_GRADE) -> Ord
     """Learn from ``rated`` (``doc_id``, ``text``, ``grade`` 0, 1, 2, ...).
 
     All grades share one weight per hashed n-gram and differ in their ordered
-    thresholds. Fits on about ``docs_per_grade`` texts of each grade.
+    thresholds. Fits on about ``docs_per_grade`` texts of each grade, weighed by
+    the grades' true shares.
     Rows without a grade teach nothing.
     """
     rows = rated.select("doc_id", "text", F.col("grade").cast("int").alias("grade")).where("grade is not null")
-    sample = sample_by_label(rows, "grade", "doc_id", docs_per_grade).select("text", "grade")
-    texts = sample.mapInArrow(_features, "grade int, slots binary, shares binary").orderBy("grade", "slots", "shares").toPandas()
+    sample = sample_by_label(rows, "grade", "doc_id", docs_per_grade).select("text", "grade", "stands_for")
+    texts = sample.mapInArrow(_features, "grade int, stands_for double, slots binary, shares binary").orderBy("grade", "slots", "shares").toPandas()
     slots = [np.frombuffer(s, np.int32) for s in texts["slots"]]
     shares = [np.frombuffer(s, np.float32) for s in texts["shares"]]
     return fit_ordinal(
@@ -64,6 +66,7 @@ def learn_quality(rated: DataFrame, docs_per_grade: int = DOCS_PER_GRADE) -> Ord
         texts["grade"].to_numpy(np.int64),
         SLOTS,
         PENALTY,
+        stands_for=texts["stands_for"].to_numpy(float),
     )
 
 

@@ -12,8 +12,9 @@ def sample_by_label(rows: DataFrame, label: str, key: str, per_label: int) -> Da
     """About ``per_label`` rows of every label, or all if there are fewer.
 
     Rows are chosen by a hash of ``key``, so that the same table gives the
-    same sample.
+    same sample. ``stands_for`` is added: how many rows of the table each one
+    stands for, so that a fit can keep to the true shares of the labels.
     """
-    shares = rows.groupBy(F.col(label).alias("_label")).agg((F.lit(per_label * _STEPS) / F.count("*")).alias("_share"))
-    chosen = rows.join(F.broadcast(shares), F.col(label) == F.col("_label"))
-    return chosen.where(F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(_STEPS)) < F.col("_share")).drop("_label", "_share")
+    sizes = rows.groupBy(F.col(label).alias("_label")).agg(F.greatest(F.lit(1.0), F.count("*") / per_label).alias("stands_for"))
+    chosen = rows.join(F.broadcast(sizes), F.col(label) == F.col("_label"))
+    return chosen.where(F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(_STEPS)) < _STEPS / F.col("stands_for")).drop("_label")

@@ -70,13 +70,13 @@ def _count_texts(batches):
 def learn_toxicity(labelled: DataFrame, docs_per_label: int = DOCS_PER_LABEL, features: int = FEATURES) -> ToxicityModel:
     """Learn from ``labelled`` (``doc_id``, ``text``, ``label`` 0 or 1).
 
-    Fits on about ``docs_per_label`` texts of either label. The ``features``
-    n-grams that tell most are kept. Each is worth its naive Bayes log-count
+    Fits on about ``docs_per_label`` texts of either label, weighed by the
+    labels' true shares. The ``features`` n-grams that tell most are kept. Each is worth its naive Bayes log-count
     ratio, times a weight from logistic regression. Rows without a label teach
     nothing; without both labels every text scores the labels' mean.
     """
     rows = labelled.select("doc_id", "text", F.col("label").cast("int").alias("label")).where("label is not null")
-    sample = sample_by_label(rows, "label", "doc_id", docs_per_label).select("text", "label").repartition(_PARTS)
+    sample = sample_by_label(rows, "label", "doc_id", docs_per_label).select("text", "label", "stands_for").repartition(_PARTS)
     counts = sample.mapInArrow(_count_texts, "slot long, clean long, toxic long").groupBy("slot").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     sizes = {r.label: r["count"] for r in sample.groupBy("label").count().collect()}
     clean_texts, toxic_texts = sizes.get(0, 0) + 1.0, sizes.get(1, 0) + 1.0
@@ -94,9 +94,9 @@ def learn_toxicity(labelled: DataFrame, docs_per_label: int = DOCS_PER_LABEL, fe
                 owners, slots = _slots_in(part.column("text").to_pylist(), shared.value)
                 ends = np.searchsorted(owners, np.arange(part.num_rows + 1))
                 found = [slots[a:b].astype(np.int32).tobytes() for a, b in zip(ends, ends[1:])]
-                yield pa.RecordBatch.from_arrays([part.column("label"), pa.array(found, pa.binary())], names=["label", "slots"])
+                yield pa.RecordBatch.from_arrays([part.column("label"), part.column("stands_for"), pa.array(found, pa.binary())], names=["label", "stands_for", "slots"])
 
-    texts = sample.mapInArrow(chosen, "label int, slots binary").orderBy("label", "slots").toPandas()
+    texts = sample.mapInArrow(chosen, "label int, stands_for double, slots binary").orderBy("label", "slots").toPandas()
     found = [np.frombuffer(s, np.int32) for s in texts["slots"]]
     slots = np.concatenate([*found, np.zeros(0, np.int32)])
     place = np.zeros(SLOTS, np.int32)
@@ -110,6 +110,7 @@ def learn_toxicity(labelled: DataFrame, docs_per_label: int = DOCS_PER_LABEL, fe
         texts["label"].to_numpy(np.int64),
         len(places),
         PENALTY,
+        stands_for=texts["stands_for"].to_numpy(float),
     )
     weights = np.zeros(SLOTS, np.float32)
     weights[places] = model.weights * ratios[places]

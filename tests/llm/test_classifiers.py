@@ -68,6 +68,16 @@ def test_quality(spark, table, odd_rows):
     assert grade_quality(table(odd_rows), learn_quality(table([]).withColumn("grade", F.lit(0)))).count() == len(odd_rows)
 
 
+def test_samples_keep_the_true_shares(spark):
+    """Where the text tells nothing, a text scores what its label's share is."""
+    rows = spark.range(2000).selectExpr("id as doc_id", "'the same words' as text", "int(id % 10 = 0) as label", "int(id % 10 > 0) + int(id % 10 > 1) as grade")
+    asked = rows.limit(1)
+    toxic = score_toxicity(asked, learn_toxicity(rows, docs_per_label=100)).first().score
+    assert 0.07 < toxic < 0.14
+    tails = grade_quality(asked, learn_quality(rows, docs_per_grade=100)).first().tails
+    assert 0.86 < tails[0] < 0.93 and 0.74 < tails[1] < 0.86
+
+
 def test_ordinal_thresholds_are_ordered():
     rng = np.random.default_rng(0)
     x = rng.normal(size=900)

@@ -20,6 +20,7 @@ from saleswright.llm.packing import pack_documents
 from saleswright.llm.page_text import main_texts
 from saleswright.llm.quality import grade_quality, learn_quality
 from saleswright.llm.search import most_similar
+from saleswright.llm.text_model import learn_texts, score_texts
 from saleswright.llm.token_store import read_documents, write_store
 from saleswright.llm.toxicity import learn_toxicity, score_toxicity
 from saleswright.session import new_work_dir
@@ -109,3 +110,11 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best matches for every twentieth document among all."""
     return most_similar(_documents(spark, folder), F.col("doc_id") % 20 == 0)
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document by a model of word pairs; a fifth is held out of learning."""
+    docs = _documents(spark, folder)
+    model = learn_texts(docs.where(~_held_out(5, 1)))
+    scored = score_texts(docs, model).withColumns({"held_out": _held_out(5, 1), "train_tokens": F.lit(model.vocabulary.tokens).cast("long")})
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")

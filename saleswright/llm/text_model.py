@@ -162,6 +162,18 @@ def _written(batches, folder: str, columns: dict[str, tuple[str, str]]):
             batch = next(batches, None)
 
 
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``BLOCK / 4``."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(b.num_rows for b in waiting) >= BLOCK // 4:
+            yield pa.concat_batches(waiting)
+            waiting.clear()
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def _in_shards(counts: DataFrame, shards: int, sums: list[str]) -> DataFrame:
     """Add up the rows of each key; a task gets one whole shard in order."""
     dealt = counts.repartitionById(shards, F.col("shard"))
@@ -212,7 +224,7 @@ def _count_pairs(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
         return _counted(pairs, shards)
 
     def write(batches):
-        for batch in _written(batches, folder, {"pair": ("key", "<i8"), "times": ("n", "<f4")}):
+        for batch in _joined(_written(batches, folder, {"pair": ("key", "<i8"), "times": ("n", "<f4")})):
             pair = _unmixed(batch.column("key").to_numpy().view(np.uint64))
             before, levels = _tally(batch.column("n").to_numpy(), (pair >> np.uint64(32)).astype(np.int64))
             after, leads = np.unique((pair & np.uint64(MOST_WORDS - 1)).astype(np.int64), return_counts=True)

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from saleswright.llm.text_model import END, TextModel, _unmixed, discounts, learn_texts, score_texts
+from saleswright.llm.text_model import _unmixed, discounts, learn_texts, score_texts
 from saleswright.llm.words import mixed
 
 

@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from saleswright.llm.characters import code_points, grams, per_text
 from saleswright.llm.ordinal import OrdinalModel, fit_ordinal
-from saleswright.llm.samples import sample_by_label
+from saleswright.llm.samples import sampled_texts
 from saleswright.llm.words import slices
 
 SIZE = 3
@@ -46,16 +43,15 @@ def _features(batches):
             )
 
 
-def learn_quality(rated: DataFrame, docs_per_grade: int = DOCS_PER_GRADE) -> OrdinalModel:
-    """Learn from ``rated`` (``doc_id``, ``text``, ``grade`` 0, 1, 2, ...).
+def learn_quality(docs: DataFrame, grades: DataFrame, docs_per_grade: int = DOCS_PER_GRADE) -> OrdinalModel:
+    """Learn from the texts of ``docs`` with ``grades`` (``doc_id``, ``grade`` 0, 1, 2, ...).
 
     All grades share one weight per hashed n-gram and differ in their ordered
     thresholds. Fits on about ``docs_per_grade`` texts of each grade, weighed by
     the grades' true shares.
     Rows without a grade teach nothing.
     """
-    rows = rated.select("doc_id", "text", F.col("grade").cast("int").alias("grade")).where("grade is not null")
-    sample = sample_by_label(rows, "grade", "doc_id", docs_per_grade).select("text", "grade", "stands_for")
+    sample = sampled_texts(docs, grades, "grade", docs_per_grade)
     texts = sample.mapInArrow(_features, "grade int, stands_for double, slots binary, shares binary").orderBy("grade", "slots", "shares").toPandas()
     slots = [np.frombuffer(s, np.int32) for s in texts["slots"]]
     shares = [np.frombuffer(s, np.float32) for s in texts["shares"]]

@@ -41,10 +41,9 @@ def _held_out(folds: int, fold: int) -> Column:
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % folds == fold
 
 
-def _labelled(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents with their labels; a document labelled twice counts twice."""
-    labels = spark.read.parquet(f"{folder}/labels.parquet")
-    return _documents(spark, folder).select("doc_id", "text").join(labels, "doc_id")
+def _labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The labels to learn from; a fifth of the documents is held out."""
+    return spark.read.parquet(f"{folder}/labels.parquet").where(~_held_out(5, 0))
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,10 +68,10 @@ def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
     Grade 0 is bad text, 1 good but toxic, 2 good. ``selected`` is true where
     grade 1 or more is likelier than not.
     """
-    grade = F.col("quality") * (2 - F.col("toxic"))
-    model = learn_quality(_labelled(spark, folder).where(~_held_out(5, 0)).withColumn("grade", grade))
+    docs, grade = _documents(spark, folder), F.col("quality") * (2 - F.col("toxic"))
+    model = learn_quality(docs, _labels(spark, folder).withColumn("grade", grade))
     good = F.coalesce(F.try_element_at("tails", F.lit(1)), F.lit(0.0))
-    graded = grade_quality(_documents(spark, folder), model)
+    graded = grade_quality(docs, model)
     return graded.select("doc_id", _held_out(5, 0).alias("held_out"), "expected_grade", good.alias("p_good"), "tails", (good >= 0.5).alias("selected"))
 
 
@@ -97,8 +96,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document's toxicity; a fifth is held out of learning."""
-    labelled = _labelled(spark, folder).where(~_held_out(5, 0)).withColumn("label", F.col("toxic"))
-    scored = score_toxicity(_documents(spark, folder), learn_toxicity(labelled))
+    docs = _documents(spark, folder)
+    scored = score_toxicity(docs, learn_toxicity(docs, _labels(spark, folder).withColumn("label", F.col("toxic"))))
     return scored.select("doc_id", _held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

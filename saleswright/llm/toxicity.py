@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from saleswright.llm.characters import grams, letters, per_text
 from saleswright.llm.ordinal import OrdinalModel, fit_ordinal
-from saleswright.llm.samples import sample_by_label
+from saleswright.llm.samples import sampled_texts
 from saleswright.llm.words import slices
 
 SIZES = (4, 5)
@@ -21,7 +21,6 @@ FEATURES = 20_000
 #: Texts of either label in which an n-gram must occur to count.
 LEAST_TEXTS = 4
 PENALTY = 1e-3
-_PARTS = 8
 
 
 def _slots_in(texts: list[str | None], wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -67,16 +66,15 @@ def _count_texts(batches):
     yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[0, seen].astype(np.int64)), pa.array(counts[1, seen].astype(np.int64))], names=["slot", "clean", "toxic"])
 
 
-def learn_toxicity(labelled: DataFrame, docs_per_label: int = DOCS_PER_LABEL, features: int = FEATURES) -> ToxicityModel:
-    """Learn from ``labelled`` (``doc_id``, ``text``, ``label`` 0 or 1).
+def learn_toxicity(docs: DataFrame, labels: DataFrame, docs_per_label: int = DOCS_PER_LABEL, features: int = FEATURES) -> ToxicityModel:
+    """Learn from the texts of ``docs`` with ``labels`` (``doc_id``, ``label`` 0 or 1).
 
     Fits on about ``docs_per_label`` texts of either label, weighed by the
     labels' true shares. The ``features`` n-grams that tell most are kept. Each is worth its naive Bayes log-count
     ratio, times a weight from logistic regression. Rows without a label teach
     nothing; without both labels every text scores the labels' mean.
     """
-    rows = labelled.select("doc_id", "text", F.col("label").cast("int").alias("label")).where("label is not null")
-    sample = sample_by_label(rows, "label", "doc_id", docs_per_label).select("text", "label", "stands_for").repartition(_PARTS)
+    sample = sampled_texts(docs, labels, "label", docs_per_label)
     counts = sample.mapInArrow(_count_texts, "slot long, clean long, toxic long").groupBy("slot").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     sizes = {r.label: r["count"] for r in sample.groupBy("label").count().collect()}
     clean_texts, toxic_texts = sizes.get(0, 0) + 1.0, sizes.get(1, 0) + 1.0

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -77,8 +76,3 @@ def shingles(hashes: np.ndarray, words: int) -> np.ndarray:
     for k in range(words):
         runs = mixed(runs * _BASE + hashes[k : len(hashes) - words + k + 1] + np.uint64(words))
     return np.unique(runs)
-
-
-def letters_only(text: str) -> str:
-    """Lower case, with every run of other characters as one space."""
-    return re.sub(r"[\W\d_]+", " ", text.lower())

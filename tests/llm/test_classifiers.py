@@ -44,12 +44,12 @@ def test_toxicity(spark, table, odd_rows):
             words[rng.randrange(60)] = "nastyword"  # made up for the test
         rows.append((i, " ".join(words), int(i % 4 == 0)))
     known, other = _split(spark.createDataFrame(rows, "doc_id long, text string, label int"))
-    model = learn_toxicity(known)
+    model = learn_toxicity(known, known)
     scores = {r.doc_id: r.score for r in score_toxicity(other, model).collect()}
     assert all((scores[i] >= 0.5) == bool(label) for i, _, label in rows if i in scores)
     odd = score_toxicity(table(odd_rows), model).collect()
     assert len(odd) == len(odd_rows) and all(0 <= r.score <= 1 for r in odd)
-    untaught = learn_toxicity(table([]).withColumn("label", F.lit(1)))
+    untaught = learn_toxicity(table([]), table([]).withColumn("label", F.lit(1)))
     assert score_toxicity(table(odd_rows), untaught).count() == len(odd_rows)
 
 
@@ -59,22 +59,22 @@ def test_quality(spark, table, odd_rows):
     rows = [(i, " ".join(w + (ends[i % 3] if rng.random() < 0.5 else "") for w in _text(rng, "aa").split()), i % 3) for i in range(400)]
     rated = spark.createDataFrame(rows, "doc_id long, text string, grade int")
     known, other = rated.where("doc_id < 270"), rated.where("doc_id >= 270")
-    model = learn_quality(known)
+    model = learn_quality(known, known)
     grades = {r.doc_id: (r.expected_grade, r.tails) for r in grade_quality(other, model).collect()}
     truth = {r.doc_id: r.grade for r in other.collect()}
     assert np.mean([round(grades[i][0]) == grade for i, grade in truth.items()]) > 0.95
     assert all(tails[0] >= tails[1] for _, tails in grades.values())
     assert grade_quality(table(odd_rows), model).where("doc_id = 0").first().expected_grade >= 0
-    assert grade_quality(table(odd_rows), learn_quality(table([]).withColumn("grade", F.lit(0)))).count() == len(odd_rows)
+    assert grade_quality(table(odd_rows), learn_quality(table([]), table([]).withColumn("grade", F.lit(0)))).count() == len(odd_rows)
 
 
 def test_samples_keep_the_true_shares(spark):
     """Where the text tells nothing, a text scores what its label's share is."""
     rows = spark.range(2000).selectExpr("id as doc_id", "'the same words' as text", "int(id % 10 = 0) as label", "int(id % 10 > 0) + int(id % 10 > 1) as grade")
     asked = rows.limit(1)
-    toxic = score_toxicity(asked, learn_toxicity(rows, docs_per_label=100)).first().score
+    toxic = score_toxicity(asked, learn_toxicity(rows, rows, docs_per_label=100)).first().score
     assert 0.07 < toxic < 0.14
-    tails = grade_quality(asked, learn_quality(rows, docs_per_grade=100)).first().tails
+    tails = grade_quality(asked, learn_quality(rows, rows, docs_per_grade=100)).first().tails
     assert 0.86 < tails[0] < 0.93 and 0.74 < tails[1] < 0.86
 
 

@@ -23,9 +23,10 @@ LEAST_LANGUAGE_SCORE = 0.25
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop texts without letters and texts in none of the labelled languages."""
-    texts = docs.select(F.struct(*docs.columns).alias("row"), "text")
-    known = identify_languages(texts, learn_languages(docs))
-    return known.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select("row.*")
+    others = F.struct(*[c for c in docs.columns if c != "text"])
+    known = identify_languages(docs.select(others.alias("others"), "text"), learn_languages(docs))
+    known = known.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
+    return known.select(*[F.col("text") if c == "text" else F.col("others")[c].alias(c) for c in docs.columns])
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

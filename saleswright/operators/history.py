@@ -52,7 +52,7 @@ def run_ledger(events: DataFrame) -> DataFrame:
         F.col("_last.source_hash").alias("source_hash"),
         F.col("_last.source_path").alias("source_path"),
         "started_at",
-        F.when(F.col("_last.event_seq") > 1, F.col("_last.event_at")).alias("completed_at"),
+        F.when(F.col("_last.status") != STATUS_RUNNING, F.col("_last.event_at")).alias("completed_at"),
         F.col("_last.status").alias("status"),
         *[F.col(f"_last.{c}").alias(c) for c in _LEDGER_FIELDS],
     )

@@ -10,6 +10,7 @@ read a warehouse the daily job built.
 
 from __future__ import annotations
 
+import hashlib
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -516,16 +517,67 @@ def resume_after_stop(spark, folder):
     return spark.createDataFrame(rows, "stopped_after string, status string, same_as_clean_run boolean")
 
 
-def _history_prints(store: Store) -> dict:
+def _history_prints(store: Store, run_ids: list[str] | None = None, versions: list[str] | None = None) -> dict:
+    """Fingerprints of the stored history, or of that of some runs and source versions."""
     from saleswright.sinks import table_fingerprints
 
-    return table_fingerprints(
-        {
-            "run_events": store.run_events(),
-            "dataset_versions": store.dataset_versions(),
-            "check_results": store.check_results(),
-            "lineage": store.lineage(),
-        }
+    tables = {
+        "run_events": store.run_events(),
+        "check_results": store.check_results(),
+        "reports": store.reports(),
+        "lineage": store.lineage(),
+    }
+    known = store.dataset_versions()
+    if run_ids is not None:
+        tables = {name: rows.where(F.col("run_id").isin(run_ids)) for name, rows in tables.items()}
+        known = known.where(F.col("source_hash").isin(versions))
+    return table_fingerprints(tables | {"dataset_versions": known})
+
+
+#: The steps in which an error can meet a run.
+BREAKABLE_STEPS = ["layers", "star", "quality", "export", "lineage"]
+
+
+def failed_run_history(spark, folder):
+    """Break a run with an error inside each step, then repeat it without the error.
+
+    One row per step: the broken run's ledger status and message, whether the
+    caller got the error, whether an earlier run's history and export are
+    unchanged, and the ledger status after the repeated run. Steps that a
+    failed CRITICAL check keeps from running give no row.
+    """
+    clock, feed, digest = _now(), _feed(spark, folder), feed_fingerprint(spark, folder)
+    store = Store(spark, new_work_dir(spark, "store"))
+    normal = job.full_refresh(feed, store, job.new_run_id(clock), digest[:12], clock, source_hash=digest)
+
+    def earlier_run() -> dict:
+        kept = _history_prints(store, [normal.run_id], [digest])
+        return kept | ({"export": table_fingerprint(job.export_read_back(normal.export_path, spark)).first()} if normal.export_path else {})
+
+    before, rows = earlier_run(), []
+    for failed_step in BREAKABLE_STEPS:
+
+        def fail(step: str) -> None:
+            if step == failed_step:
+                raise RuntimeError(f"simulated failure in {step}")
+
+        # A source version of its own, so that the run shares nothing with earlier ones.
+        version = hashlib.sha256(f"{digest}:{failed_step}".encode()).hexdigest()
+        run = lambda **how: job.full_refresh(feed, store, run_id, version[:12], clock, source_hash=version, **how)
+        run_id, raised = job.new_run_id(clock), False
+        try:
+            run(progress=fail)
+        except RuntimeError as error:
+            raised = str(error) == f"simulated failure in {failed_step}"
+        if not raised and normal.status == history.STATUS_FAILED and failed_step in ("export", "lineage"):
+            continue
+        in_ledger = lambda: store.run_ledger().where(F.col("run_id") == run_id).first()
+        broken = in_ledger()
+        kept = earlier_run() == before
+        run()
+        rows.append((failed_step, broken["status"], broken["error_message"], raised, kept, in_ledger()["status"]))
+    return spark.createDataFrame(
+        rows, "failed_step string, status string, error_message string, raised boolean, history_kept boolean, retry_status string"
     )
 
 
@@ -577,6 +629,30 @@ def landing_full_refresh(spark, folder, store_root: str | None = None, clock: da
     return run(_landing(spark, folder), store, clock or _now()).summary(spark)
 
 
+def rebuild_from_archive(spark, folder):
+    """Build the landed files' warehouse, build it again from the archive alone, and compare both.
+
+    One row for the source version, with its archive and whether the raw feed
+    and all tables came out the same; no row when no file was accepted.
+    """
+    from saleswright.plans import landing_job
+    from saleswright.sinks import table_fingerprints
+
+    store, clock = Store(spark, new_work_dir(spark, "store")), _now()
+    first = landing_job.landing_full_refresh(_landing(spark, folder), store, clock)
+    row = "source_version string, archived_path string, file_bytes bigint, archived_files bigint, same_raw_feed boolean, same_warehouse boolean"
+    version = store.dataset_versions().first()
+    if version is None:
+        return spark.createDataFrame([], row)
+    raw, again = landing_job.rebuild_from_archive(store, version["source_hash"], clock)
+    feeds = table_fingerprints({"first": spark.read.parquet(f"{store.root}/raw/version={first.source_version}/retail_lines"), "again": raw})
+    files = spark.read.parquet(version["archived_path"]).count()
+    same = _fingerprints(store, first) == _fingerprints(store, again)
+    return spark.createDataFrame(
+        [(first.source_version, version["archived_path"], version["file_bytes"], files, feeds["first"] == feeds["again"], same)], row
+    )
+
+
 
 # ------------------------------------------------------------ streaming
 

@@ -14,12 +14,14 @@ Order of a run:
 The run id, source version and clock are parameters, so the same input and
 parameters give the same tables and history. A run restarted with the same
 run id and source version reuses the layers and star schema it had already
-stored, and its history appends skip what was already recorded.
+stored, and replaces the history it had recorded. Any error is recorded as a
+FAILED run with its own text before the caller receives it.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
@@ -30,8 +32,7 @@ from saleswright.operators import history, quality
 from saleswright.operators.quality import Thresholds
 from saleswright.plans.store import Store
 from saleswright.plans.warehouse import Warehouse, build_layers, build_star
-from saleswright.sinks import append_json_lines, partitioned_export, write_json_documents
-from saleswright.sinks.json import ALERT_SCHEMA, read_json_or_empty
+from saleswright.sinks import partitioned_export
 from saleswright.schemas import STORED_SCHEMAS
 from saleswright.sources.tables import feed_columns, feed_drift
 
@@ -42,8 +43,8 @@ SUMMARY_SCHEMA = (
 
 COUNT_NAMES = ["raw_rows", "clean_rows", "rejected_rows", "duplicate_rows"]
 
-# Steps after which a run can be stopped on purpose (to test restarts).
-STEPS = ["started", "layers", "star", "checks", "export", "finished"]
+# The steps of a run, in order; a run can be stopped after each to try a restart.
+STEPS = ["started", "layers", "star", "quality", "export", "lineage"]
 
 
 class StopRequested(RuntimeError):
@@ -101,6 +102,7 @@ def full_refresh(
     thresholds: Thresholds = Thresholds(),
     stop_after: str | None = None,
     raise_on_failure: bool = False,
+    progress: Callable[[str], None] = lambda step: None,
 ) -> RunOutcome:
     """Run the whole job on ``feed`` (ordinal and eight text columns).
 
@@ -108,18 +110,20 @@ def full_refresh(
     ``raise_on_failure`` it raises ``DataQualityError`` (failed checks) or
     ``SchemaDriftError`` (feed columns) after everything is recorded. Any
     other error is recorded as FAILED with its message and raised again.
+    ``progress`` is called with a step's name while the step is under way;
+    an error that it raises ends the run.
     """
     source_hash = source_hash or source_version
     outcome = RunOutcome(run_id, history.STATUS_RUNNING, source_version)
     try:
         return _refresh(
             feed, store, outcome, clock, source_path, source_hash, file_bytes,
-            source_path if archived_path is None else archived_path, thresholds, stop_after, raise_on_failure,
+            source_path if archived_path is None else archived_path, thresholds, stop_after, raise_on_failure, progress,
         )
     except (StopRequested, SchemaDriftError, quality.DataQualityError):
         raise
     except Exception as error:
-        record_failure(store, outcome, clock, source_hash, source_path, f"{type(error).__name__}: {error}")
+        record_failure(store, outcome, clock, source_hash, source_path, error_text(error))
         raise
 
 
@@ -135,6 +139,7 @@ def _refresh(
     thresholds: Thresholds,
     stop_after: str | None,
     raise_on_failure: bool,
+    progress: Callable[[str], None],
 ) -> RunOutcome:
     spark, run_id, source_version = feed.sparkSession, outcome.run_id, outcome.source_version
 
@@ -158,11 +163,11 @@ def _refresh(
     if "layers" in done:
         wh = Warehouse(spark, store.build_root(run_id))
     else:
-        wh = build_layers(raw, store.build_root(run_id))
+        wh = build_layers(raw, store.build_root(run_id), progress)
         store.mark_step(run_id, "layers", source_version, clock)
     stop_if("layers")
     if "star" not in done:
-        build_star(wh)
+        build_star(wh, progress)
         store.mark_step(run_id, "star", source_version, clock)
     outcome.warehouse = wh
     stop_if("star")
@@ -172,11 +177,8 @@ def _refresh(
     metrics = spark.createDataFrame([metrics_row])
     suite = quality.quality_suite(metrics, thresholds)
     results = history.quality_history(suite, run_id, clock)
-    store.record_checks(results)
-    stored = store.check_results().where((F.col("run_id") == run_id) & (F.col("checked_at") == F.lit(clock)))
-    write_json_documents(history.quality_report(stored), store.report_path(run_id))
-    alerts = history.quality_alerts(stored)
-    _append_alert_once(store, alerts, run_id)
+    stored = store.record_checks(results, run_id)
+    progress("quality")
     outcome.counts = {
         "raw_rows": int(metrics_row["raw_rows"]),
         "clean_rows": int(metrics_row["valid_rows"]),
@@ -184,7 +186,7 @@ def _refresh(
         "duplicate_rows": int(metrics_row["duplicate_rows"]),
     }
     failed = sorted(r["check_name"] for r in quality.quality_gate(stored).collect())
-    stop_if("checks")
+    stop_if("quality")
     if failed:
         record_failure(
             store, outcome, clock, source_hash, source_path,
@@ -195,7 +197,8 @@ def _refresh(
         return outcome
 
     fact = wh.table("fact_sales")
-    outcome.export_path = partitioned_export(fact, store.exports_root, source_version)
+    outcome.export_path = partitioned_export(fact, store.exports_root, source_version, run_id)
+    progress("export")
     stop_if("export")
     exported = export_read_back(outcome.export_path, spark).count()
     object_counts = {
@@ -204,26 +207,25 @@ def _refresh(
         "warehouse.fact_sales": int(metrics_row["fact_rows"]),
         "data/exports/sales": exported,
     }
-    store.record_lineage(history.lineage_rows(spark, run_id, object_counts, clock))
-    store.record_end(
+    store.record_lineage(history.lineage_rows(spark, run_id, object_counts, clock), run_id)
+    progress("lineage")
+    store.record_event(
         history.end_event(spark, run_id, source_hash, source_path, clock, history.STATUS_SUCCESS, outcome.counts)
     )
     outcome.status = history.STATUS_SUCCESS
-    stop_if("finished")
+    stop_if("lineage")
     return outcome
 
 
-def _append_alert_once(store: Store, alerts: DataFrame, run_id: str) -> None:
-    """Append the run's alert line unless a restarted run already wrote it."""
-    existing = read_json_or_empty(store.spark, store.alerts_path, ALERT_SCHEMA)
-    if existing.where(F.col("run_id") == run_id).limit(1).count() == 0:
-        append_json_lines(alerts, store.alerts_path)
+def error_text(error: Exception) -> str:
+    """An error's own text, or its kind where it has none."""
+    return str(error) or type(error).__name__
 
 
 def record_failure(store, outcome, clock, source_hash, source_path, message, keep_counts=False) -> RunOutcome:
     """Record the run's FAILED end event with ``message`` and mark the outcome failed."""
     spark = store.spark
-    store.record_end(
+    store.record_event(
         history.end_event(spark, outcome.run_id, source_hash, source_path, clock, history.STATUS_FAILED, None, message)
     )
     outcome.status = history.STATUS_FAILED

@@ -7,13 +7,16 @@
     metadata/data_lineage           three edges per successful run
     quality/check_results           seven rows per run that reached the checks
     quality/reports/run_id=<id>     one JSON document per run
-    quality/alerts                  one JSON line per run with a failed check
-    exports/sales/version=<v>/...   the published fact table per source version
+    quality/alerts/run_id=<id>      one JSON line per run with a failed check
+    archive/version=<v>/...         the exact bytes of every landed file version
+    deliveries/version=<v>          the archived files of a source version, in delivery order
+    exports/sales/version=<v>/...   the published fact table per source version and run
 
-Builds are written under their run id and readers take the latest
+Builds and exports are written under their run id and readers take the latest
 successful run, so a failed or half-finished run never replaces the tables
-users read. Every history append skips rows already present for the same
-run, so a restarted run does not record anything twice.
+users read. Checks, lineage, reports and alerts have a folder per run, which a
+restarted or repeated run replaces, so that a run records nothing twice.
+Lineage counts once the run's success is in the ledger.
 """
 
 from __future__ import annotations
@@ -31,7 +34,8 @@ from saleswright.schemas import (
     RUN_EVENT_SCHEMA,
     VERSION_ARRIVAL_SCHEMA,
 )
-from saleswright.sinks import append_table, read_or_empty, write_table
+from saleswright.sinks import append_table, read_or_empty, replace_json_documents, write_table
+from saleswright.sinks.json import REPORT_SCHEMA, read_json_or_empty
 
 
 @dataclass
@@ -69,6 +73,10 @@ class Store:
     def report_path(self, run_id: str) -> str:
         return f"{self.root}/quality/reports/run_id={run_id}"
 
+    @property
+    def reports_path(self) -> str:
+        return f"{self.root}/quality/reports"
+
     @property
     def alerts_path(self) -> str:
         return f"{self.root}/quality/alerts"
@@ -81,6 +89,9 @@ class Store:
     def archive_root(self) -> str:
         return f"{self.root}/archive"
 
+    def delivery_path(self, source_version: str) -> str:
+        return f"{self.root}/deliveries/version={source_version}"
+
     # ------------------------------------------------------------ readers
     def run_events(self) -> DataFrame:
         return read_or_empty(self.spark, self.events_path, RUN_EVENT_SCHEMA)
@@ -89,10 +100,18 @@ class Store:
         return read_or_empty(self.spark, self.arrivals_path, VERSION_ARRIVAL_SCHEMA)
 
     def check_results(self) -> DataFrame:
-        return read_or_empty(self.spark, self.checks_path, CHECK_RESULT_SCHEMA)
+        return self._rows_of_runs(self.checks_path, CHECK_RESULT_SCHEMA)
 
     def lineage(self) -> DataFrame:
-        return read_or_empty(self.spark, self.lineage_path, LINEAGE_SCHEMA)
+        """Lineage of successful runs; a run that broke while recording has none."""
+        successful = self.run_ledger().where(F.col("status") == history.STATUS_SUCCESS)
+        return self._rows_of_runs(self.lineage_path, LINEAGE_SCHEMA).join(successful, "run_id", "left_semi")
+
+    def reports(self) -> DataFrame:
+        return read_json_or_empty(self.spark, self.reports_path, REPORT_SCHEMA)
+
+    def _rows_of_runs(self, path: str, schema) -> DataFrame:
+        return read_or_empty(self.spark, path, schema).select(*schema.fieldNames())
 
     def run_ledger(self) -> DataFrame:
         return history.run_ledger(self.run_events())
@@ -125,19 +144,19 @@ class Store:
         append_table(fresh, path)
 
     def record_event(self, event: DataFrame) -> None:
-        self.append_once(event, self.events_path, RUN_EVENT_SCHEMA, ["run_id", "event_seq"])
-
-    def record_end(self, event: DataFrame) -> None:
-        """Append a run's end event.
+        """Append a start or end event after the run's earlier ones.
 
-        A run repeated after a failure records its new end after the old one;
-        a restarted run that had already recorded this end adds nothing.
+        A run repeated after its end starts and ends anew; a restarted run that
+        had already recorded this event adds nothing.
         """
         new = event.first()
-        past = self.run_events().where(F.col("run_id") == new["run_id"])
-        last = past.orderBy(F.desc("event_seq")).first()
-        if last and all(last[c] == new[c] for c in ("status", "event_at", "error_message")):
+        last = self.run_events().where(F.col("run_id") == new["run_id"]).orderBy(F.desc("event_seq")).first()
+        if last and last["status"] == new["status"] == history.STATUS_RUNNING:
             return
+        if last and last["event_at"] == new["event_at"]:
+            again = new["status"] == history.STATUS_RUNNING and last["status"] == history.STATUS_SUCCESS
+            if again or (last["status"], last["error_message"]) == (new["status"], new["error_message"]):
+                return
         following = max(new["event_seq"], last["event_seq"] + 1 if last else 0)
         append_table(event.withColumn("event_seq", F.lit(following).cast("int")), self.events_path)
 
@@ -148,8 +167,13 @@ class Store:
         )
         return write_table(self.dataset_versions(), self.versions_path)
 
-    def record_checks(self, results: DataFrame) -> None:
-        self.append_once(results, self.checks_path, CHECK_RESULT_SCHEMA, ["run_id", "check_name", "checked_at"])
+    def record_checks(self, results: DataFrame, run_id: str) -> DataFrame:
+        """Store a run's check results in place of any it had, with their report and alert."""
+        write_table(results.drop("run_id"), f"{self.checks_path}/run_id={run_id}")
+        stored = self.check_results().where(F.col("run_id") == run_id)
+        replace_json_documents(history.quality_report(stored), self.report_path(run_id))
+        replace_json_documents(history.quality_alerts(stored), f"{self.alerts_path}/run_id={run_id}")
+        return stored
 
     def mark_step(self, run_id: str, step: str, source_version: str, at) -> None:
         """Record that ``step`` of the run's build is stored completely."""
@@ -166,5 +190,6 @@ class Store:
         )
         return {r["step"] for r in marks.where(F.col("source_version") == source_version).collect()}
 
-    def record_lineage(self, rows: DataFrame) -> None:
-        self.append_once(rows, self.lineage_path, LINEAGE_SCHEMA, ["run_id", "target_object"])
+    def record_lineage(self, rows: DataFrame, run_id: str) -> None:
+        """Store a run's lineage in place of any it had."""
+        write_table(rows.drop("run_id"), f"{self.lineage_path}/run_id={run_id}")

@@ -19,6 +19,7 @@ mark them), so both read the stored columns instead of parsing again.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,12 +78,16 @@ class Warehouse:
         return self.table("typed_sales").select(*TYPED_COLUMNS)
 
 
-def build_layers(feed: DataFrame, root: str) -> Warehouse:
-    """Type, quarantine, deduplicate and flag outliers; store each layer."""
+def build_layers(feed: DataFrame, root: str, progress: Callable[[str], None] = lambda step: None) -> Warehouse:
+    """Type, quarantine, deduplicate and flag outliers; store each layer.
+
+    Calls ``progress`` with 'layers' once the first one is stored.
+    """
     spark = feed.sparkSession
     wh = Warehouse(spark, root)
     reasoned = cleaning.with_rejection_reason(cleaning.typed_sales(feed))
     write_table(reasoned, wh.path("typed_sales"))
+    progress("layers")
     typed = wh.table("typed_sales")
     write_table(typed.where(F.col("rejection_reason") != "").select(*INVALID_COLUMNS), wh.path("invalid_sales"))
 
@@ -98,10 +103,14 @@ def build_layers(feed: DataFrame, root: str) -> Warehouse:
     return wh
 
 
-def build_star(wh: Warehouse) -> Warehouse:
-    """Dimensions, fact table and daily summary from the stored clean lines."""
+def build_star(wh: Warehouse, progress: Callable[[str], None] = lambda step: None) -> Warehouse:
+    """Dimensions, fact table and daily summary from the stored clean lines.
+
+    Calls ``progress`` with 'star' once the first one is stored.
+    """
     valid = wh.table("valid_sales")
     products = write_table(star.dim_product(valid), wh.path("dim_product"))
+    progress("star")
     customers = write_table(star.dim_customer(valid), wh.path("dim_customer"))
     dates = write_table(star.dim_date(valid), wh.path("dim_date"))
     invoices = write_table(star.dim_invoice(valid), wh.path("dim_invoice"))

@@ -8,7 +8,7 @@ from saleswright.sinks.parquet import (
     table_fingerprints,
     write_table,
 )
-from saleswright.sinks.json import append_json_lines, write_json_documents
+from saleswright.sinks.json import replace_json_documents, write_json_documents
 
 __all__ = [
     "append_table",
@@ -17,6 +17,6 @@ __all__ = [
     "table_fingerprint",
     "table_fingerprints",
     "write_table",
-    "append_json_lines",
+    "replace_json_documents",
     "write_json_documents",
 ]

@@ -17,9 +17,9 @@ def write_json_documents(df: DataFrame, path: str, *folders: str) -> None:
     df.write.mode("append").partitionBy(*folders).option("timestampFormat", _TIME_FORMAT).json(path)
 
 
-def append_json_lines(df: DataFrame, path: str) -> None:
-    """Append rows as JSON lines; nothing is written for an empty frame."""
-    df.write.mode("append").option("timestampFormat", _TIME_FORMAT).json(path)
+def replace_json_documents(df: DataFrame, path: str) -> None:
+    """Replace the documents at ``path`` by one JSON line per row."""
+    df.write.mode("overwrite").option("timestampFormat", _TIME_FORMAT).json(path)
 
 
 def read_json_or_empty(spark: SparkSession, path: str, schema: str, files: str = "*") -> DataFrame:

@@ -47,14 +47,16 @@ def by_month(fact: DataFrame) -> DataFrame:
     return fact.hint("rebalance", F.col("partition_year"), F.col("partition_month"))
 
 
-def partitioned_export(fact: DataFrame, export_root: str, version: str) -> str:
+def partitioned_export(fact: DataFrame, export_root: str, version: str, run_id: str | None = None) -> str:
     """Write the fact table as ZSTD Parquet under sales/version=V/partition_year=Y/partition_month=M.
 
-    Only this version's folder is replaced; other versions stay untouched.
+    With ``run_id`` the run has a folder of its own below the version, so that
+    a run that breaks leaves earlier exports of the version whole. Nothing
+    outside the folder written is touched; its path is returned.
     ``fact`` is stored by month already, so its files are copied month by month
     without a shuffle.
     """
-    target = f"{export_root.rstrip('/')}/sales/version={version}"
+    target = f"{export_root.rstrip('/')}/sales/version={version}" + (f"/run_id={run_id}" if run_id else "")
     (
         fact.write.mode("overwrite")
         .option("compression", "zstd")

@@ -70,9 +70,11 @@ def safe_cast(raw: DataFrame) -> DataFrame:
     )
 
 
-def typed_sales(raw: DataFrame) -> DataFrame:
+def typed_sales(raw: DataFrame, *also: str) -> DataFrame:
     """Every feed line with cleaned text, parsed values, type and amount.
 
+    Columns named in ``also`` are carried along.
+
     Two projections: the first trims, parses and flags the rare values
     holding a character with a multi-character upper case, and stays in
     generated code; the second upper-cases the three code columns, taking
@@ -88,6 +90,7 @@ def typed_sales(raw: DataFrame) -> DataFrame:
         parse_unit_price(F.col("UnitPrice")).alias("unit_price"),
         parse_customer_id(F.col("CustomerID")).alias("customer_id"),
         clean_country(F.col("Country")).alias("country"),
+        *also,
     )
     prepared = prepared.withColumns(
         {f"_special_{name}": has_special(F.col(f"_trim_{name}")) for name in codes}
@@ -107,11 +110,13 @@ def typed_sales(raw: DataFrame) -> DataFrame:
         "unit_price",
         "customer_id",
         "country",
+        *also,
     )
     return parsed.select(
-        *parsed.columns,
+        *[c for c in parsed.columns if c not in also],
         transaction_type(F.col("invoice_no"), F.col("quantity")).alias("transaction_type"),
         line_amount(F.col("quantity"), F.col("unit_price")).alias("line_amount"),
+        *also,
     )
 
 
@@ -213,12 +218,9 @@ class OutlierThresholds:
     price_floor: object | None
 
 
-def outlier_thresholds(deduped: DataFrame) -> OutlierThresholds:
-    """Compute both thresholds exactly in one pass over the two columns.
-
-    Only two result rows (one per measure) reach the driver.
-    """
-    values = deduped.select(
+def outlier_values(deduped: DataFrame) -> DataFrame:
+    """The values whose quantiles decide the flags: ``measure`` (quantity or price) and ``v``."""
+    return deduped.select(
         F.inline(
             F.array(
                 F.struct(
@@ -229,7 +231,19 @@ def outlier_thresholds(deduped: DataFrame) -> OutlierThresholds:
             )
         )
     )
-    stats = {r["measure"]: r for r in quantile_neighbours(values, "measure", "v", OUTLIER_PERCENTILE).collect()}
+
+
+def outlier_thresholds(deduped: DataFrame) -> OutlierThresholds:
+    """Compute both thresholds exactly in one pass over the two columns."""
+    return thresholds_of(outlier_values(deduped))
+
+
+def thresholds_of(values: DataFrame, times: str | None = None) -> OutlierThresholds:
+    """The thresholds of :func:`outlier_values`, where each row stands for as many lines as its column ``times`` says.
+
+    Only two result rows (one per measure) reach the driver.
+    """
+    stats = {r["measure"]: r for r in quantile_neighbours(values, "measure", "v", OUTLIER_PERCENTILE, times).collect()}
     if "quantity" not in stats or "price" not in stats:
         return OutlierThresholds(None, None, None, None)
     q, p = stats["quantity"], stats["price"]

@@ -62,11 +62,11 @@ def dense_keys(df: DataFrame, order_col: str, key_name: str) -> DataFrame:
     return keyed.drop(_PART, _POS, "_offset", "_first_pos")
 
 
-def quantile_neighbours(values: DataFrame, measure_col: str, value_col: str, q_percent: int) -> DataFrame:
+def quantile_neighbours(values: DataFrame, measure_col: str, value_col: str, q_percent: int, times: str | None = None) -> DataFrame:
     """Per measure, the two sorted values around position q·(n−1), exactly.
 
     ``values`` has a measure name and a value per row (NULL values are
-    ignored). For each measure with n values, the position q·(n−1) with
+    ignored), which counts as often as its column ``times`` says, or once. For each measure with n values, the position q·(n−1) with
     ``q = q_percent / 100`` is split with integer arithmetic into a floor
     position, the next position and the hundredths between them. Returns
     measure, n, low, high and hundredths; the interpolated quantile is
@@ -78,7 +78,7 @@ def quantile_neighbours(values: DataFrame, measure_col: str, value_col: str, q_p
     counts = (
         values.where(F.col(value_col).isNotNull())
         .groupBy(measure_col, value_col)
-        .agg(F.count(F.lit(1)).alias("_n"))
+        .agg(F.sum(F.col(times) if times else F.lit(1)).cast("long").alias("_n"))
     )
     ranged = _ranged(counts, [F.col(measure_col).asc(), F.col(value_col).asc()], f"quantiles-{value_col}")
     per_part = ranged.groupBy(measure_col, _PART).agg(F.sum("_n").alias("_total"))

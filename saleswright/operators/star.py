@@ -9,7 +9,7 @@ join shuffles and adaptive execution splits skewed keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from saleswright.functions.keys import date_key, sales_key
@@ -59,12 +59,16 @@ def dim_customer(valid: DataFrame) -> DataFrame:
     keyed = dense_keys(best, "customer_id", "customer_key").select(
         "customer_key", "customer_id", "country"
     )
-    unknown = valid.sparkSession.range(1).select(
+    return unknown_customer(valid.sparkSession).unionByName(keyed)
+
+
+def unknown_customer(spark: SparkSession) -> DataFrame:
+    """The Unknown member, to which anonymous sales belong."""
+    return spark.range(1).select(
         F.lit(0).cast("long").alias("customer_key"),
         F.lit(None).cast("long").alias("customer_id"),
         F.lit(UNKNOWN_COUNTRY).alias("country"),
     )
-    return unknown.unionByName(keyed)
 
 
 def customer_country_conflicts(valid: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from saleswright.operators import cleaning, history, quality, reports, star
 from saleswright.plans import job
+from saleswright.plans.deliveries import LiveWarehouse, load_in_order
 from saleswright.plans.store import Store
 from saleswright.plans.warehouse import STAR_TABLES, Warehouse, build_warehouse
 from saleswright.schemas import INVALID_COLUMNS, VALID_COLUMNS
@@ -581,6 +582,26 @@ def failed_run_history(spark, folder):
     )
 
 
+# ------------------------------------------------------------ deliveries
+
+
+def _live(spark, folder, refreshes: int) -> LiveWarehouse:
+    return load_in_order(_feed(spark, folder), LiveWarehouse(Store(spark, new_work_dir(spark, "store"))), refreshes, _now())
+
+
+def incremental_refresh(spark, folder, refreshes: int = 3):
+    """Load the feed's deliveries in a few refreshes, each on top of the stored tables.
+
+    One row per delivery: its lines by layer after the last refresh, and its net sales.
+    """
+    return _live(spark, folder, refreshes).deliveries()
+
+
+def durable_keys(spark, folder, refreshes: int = 3):
+    """The surrogate keys that products, customers and invoices got as deliveries arrived, and keep."""
+    return _live(spark, folder, refreshes).keys()
+
+
 # ------------------------------------------------------------ landing zone
 
 

@@ -122,7 +122,7 @@ LINEAGE_SCHEMA = T.StructType(
     ]
 )
 
-_TYPED_DDL = (
+TYPED_DDL = (
     "source_row_number bigint, invoice_no string, stock_code string, description string, "
     "quantity int, invoice_ts timestamp_ntz, unit_price decimal(18,4), customer_id bigint, "
     "country string, transaction_type string, line_amount decimal(18,4)"
@@ -131,7 +131,7 @@ _TYPED_DDL = (
 # Stored tables written with partition folders; an empty build writes no
 # folders, so these tables are always read with their declared schema.
 STORED_SCHEMAS = {
-    "deduplicated": _TYPED_DDL + ", layer string",
+    "deduplicated": TYPED_DDL + ", layer string",
     "fact_sales": (
         "sales_key string, invoice_key bigint, product_key bigint, customer_key bigint, date_key int, "
         "invoice_ts timestamp_ntz, quantity int, unit_price decimal(18,4), line_amount decimal(18,4), "

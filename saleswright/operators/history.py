@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saleswright.operators.ordering import dense_keys
 from saleswright.schemas import (
     LINEAGE_SCHEMA,
     RUN_EVENT_SCHEMA,
@@ -61,16 +62,18 @@ def run_ledger(events: DataFrame) -> DataFrame:
 def run_freshness_and_volume(events: DataFrame) -> DataFrame:
     """Per successful run: time since the previous one, and changes in volume.
 
-    The window runs over one row per run, in order of completion.
+    Runs are numbered in order of completion over range partitions, and each
+    one meets the run numbered before it.
     """
     runs = run_ledger(events).where((F.col("status") == STATUS_SUCCESS) & F.col("completed_at").isNotNull())
-    previous = lambda c: F.lag(c).over(Window.orderBy("completed_at", "run_id"))
     seconds = lambda c: F.unix_micros(c) / 1e6
     percentage = lambda part, whole: F.when(whole != 0, 100.0 * part / whole)
-    before = runs.select(
-        "run_id", "completed_at", previous("run_id").alias("previous_run_id"), "raw_rows", "rejected_rows",
-        previous("completed_at").alias("_at"), previous("raw_rows").alias("_rows"),
+    runs = runs.select("run_id", "completed_at", "raw_rows", "rejected_rows", F.struct("completed_at", "run_id").alias("place"))
+    numbered = dense_keys(runs, "place", "number")
+    earlier = numbered.select(
+        (F.col("number") + 1).alias("number"), F.col("run_id").alias("previous_run_id"), F.col("completed_at").alias("_at"), F.col("raw_rows").alias("_rows")
     )
+    before = numbered.join(earlier, "number", "left")
     rejected = F.when(F.col("rejected_rows").isNotNull() & (F.col("raw_rows") == 0), 100.0)
     return before.select(
         "run_id",

@@ -23,7 +23,8 @@ from saleswright.plans.store import Store
 from saleswright.plans.warehouse import STAR_TABLES, Warehouse, build_warehouse
 from saleswright.schemas import INVALID_COLUMNS, VALID_COLUMNS
 from saleswright.session import new_work_dir
-from saleswright.sinks import write_table
+from saleswright.sinks import replace_json_documents, write_table
+from saleswright.sinks.json import ALERT_SCHEMA, read_json_or_empty
 from saleswright.sinks.parquet import table_fingerprint
 from saleswright.sources import landing
 from saleswright.sources.tables import feed_columns, read_table, table_bytes, table_path
@@ -62,6 +63,15 @@ def built(spark: SparkSession, folder: str) -> Warehouse:
     return _BUILDS[key]
 
 
+def _stored(table: DataFrame, name: str) -> DataFrame:
+    """``table`` written under a fresh folder and read back."""
+    return write_table(table, f"{new_work_dir(table.sparkSession, 'tables')}/{name}")
+
+
+def _new_store(spark: SparkSession) -> Store:
+    return Store(spark, new_work_dir(spark, "store"))
+
+
 def _now() -> datetime:
     return datetime.now(timezone.utc).replace(microsecond=0)
 
@@ -90,8 +100,8 @@ def line_amount(spark, folder):
 
 
 def typed_sales(spark, folder):
-    """Every feed line with cleaned text, parsed values, transaction type and amount."""
-    return _typed(spark, folder)
+    """Every feed line with cleaned text, parsed values, transaction type and amount, as a stored table."""
+    return _stored(_typed(spark, folder), "typed_sales")
 
 
 def rejection_reasons(spark, folder):
@@ -100,8 +110,9 @@ def rejection_reasons(spark, folder):
 
 
 def quarantine_invalid(spark, folder):
-    """Typed lines breaking at least one rule, with their rejection reason."""
-    return cleaning.with_rejection_reason(_typed(spark, folder)).where("rejection_reason <> ''").select(*INVALID_COLUMNS)
+    """Typed lines breaking at least one rule, with their rejection reason, as a stored table."""
+    broken = cleaning.with_rejection_reason(_typed(spark, folder)).where("rejection_reason <> ''")
+    return _stored(broken.select(*INVALID_COLUMNS), "invalid_sales")
 
 
 def dedup_keep_first(spark, folder):
@@ -110,8 +121,8 @@ def dedup_keep_first(spark, folder):
 
 
 def quarantine_duplicates(spark, folder):
-    """Every later copy of a valid typed line."""
-    return cleaning.quarantine_duplicates(_routed(spark, folder))
+    """Every later copy of a valid typed line, as a stored table."""
+    return _stored(cleaning.quarantine_duplicates(_routed(spark, folder)), "duplicate_sales")
 
 
 def layer_routing(spark, folder):
@@ -356,15 +367,15 @@ def fact_row_reconciliation(spark, folder):
 
 
 def quality_gate(spark, folder):
-    """Failed CRITICAL checks; no rows means the run may go on."""
-    return quality.quality_gate(quality_suite(spark, folder))
+    """Failed CRITICAL checks, decided on the stored results; no rows means the run may go on."""
+    return quality.quality_gate(quality_history(spark, folder))
 
 
 def quality_history(spark, folder, run_id: str | None = None, checked_at: datetime | None = None):
-    """The suite's seven rows stamped with a run id and one check time, ready to append."""
+    """The suite's seven rows stamped with a run id and one check time, stored with their report and alert."""
     checked_at = checked_at or _now()
     run_id = run_id or job.new_run_id(checked_at)
-    return history.quality_history(quality_suite(spark, folder), run_id, checked_at)
+    return _new_store(spark).record_checks(history.quality_history(quality_suite(spark, folder), run_id, checked_at), run_id)
 
 
 def warehouse_health(spark, folder):
@@ -386,8 +397,8 @@ def run_freshness_and_volume(spark, folder):
 
 
 def version_upsert(spark, folder):
-    """One row per source version: first arrival's path and size, first and last sighting."""
-    return history.version_upsert(read_table(spark, folder, "version_arrivals"))
+    """One row per source version: first arrival's path and size, first and last sighting, merged into a store."""
+    return _new_store(spark).merge_version(read_table(spark, folder, "version_arrivals"))
 
 
 def critical_failure_count(spark, folder):
@@ -396,13 +407,17 @@ def critical_failure_count(spark, folder):
 
 
 def quality_report(spark, folder):
-    """One report per run listing all its checks by name."""
-    return history.quality_report(read_table(spark, folder, "check_results"))
+    """One report per run listing all its checks by name, written as JSON documents and read back."""
+    store = _new_store(spark)
+    replace_json_documents(history.quality_report(read_table(spark, folder, "check_results")), store.reports_path)
+    return store.reports()
 
 
 def quality_alerts(spark, folder):
-    """One alert row per run with a failed check, listing the failed checks."""
-    return history.quality_alerts(read_table(spark, folder, "check_results"))
+    """One alert line per run with a failed check, listing the failed checks, written as JSON and read back."""
+    store = _new_store(spark)
+    replace_json_documents(history.quality_alerts(read_table(spark, folder, "check_results")), store.alerts_path)
+    return read_json_or_empty(spark, store.alerts_path, ALERT_SCHEMA)
 
 
 def quality_trend(spark, folder):
@@ -436,7 +451,7 @@ def full_refresh(spark, folder, store_root: str | None = None, run_id: str | Non
 def lineage_audit(spark, folder):
     """Run the job and return the three lineage edges it recorded, with row counts."""
     clock = _now()
-    store = Store(spark, new_work_dir(spark, "store"))
+    store = _new_store(spark)
     summary = full_refresh(spark, folder, store.root, clock=clock).first()
     return store.lineage().where(F.col("run_id") == summary["run_id"]).select(
         "run_id", "target_object", "source_object", "transformation", "source_rows", "target_rows"
@@ -459,7 +474,7 @@ def partitioned_export(spark, folder):
 
 def repeat_run_history(spark, folder):
     """Run the job twice on the same feed into an empty store and check the history."""
-    store = Store(spark, new_work_dir(spark, "store"))
+    store = _new_store(spark)
     clock = _now()
     digest = feed_fingerprint(spark, folder)
     feed = _feed(spark, folder)
@@ -501,13 +516,13 @@ def resume_after_stop(spark, folder):
     clock = _now()
     digest = feed_fingerprint(spark, folder)
     feed = _feed(spark, folder)
-    clean_store = Store(spark, new_work_dir(spark, "store"))
+    clean_store = _new_store(spark)
     run_id = job.new_run_id(clock)
     clean = job.full_refresh(feed, clean_store, run_id, digest[:12], clock, source_hash=digest)
     expected = _history_prints(clean_store) | _fingerprints(clean_store, clean)
     rows = []
     for step in job.STEPS[:-1]:
-        store = Store(spark, new_work_dir(spark, "store"))
+        store = _new_store(spark)
         try:
             job.full_refresh(feed, store, run_id, digest[:12], clock, source_hash=digest, stop_after=step)
         except job.StopRequested:
@@ -548,7 +563,7 @@ def failed_run_history(spark, folder):
     failed CRITICAL check keeps from running give no row.
     """
     clock, feed, digest = _now(), _feed(spark, folder), feed_fingerprint(spark, folder)
-    store = Store(spark, new_work_dir(spark, "store"))
+    store = _new_store(spark)
     normal = job.full_refresh(feed, store, job.new_run_id(clock), digest[:12], clock, source_hash=digest)
 
     def earlier_run() -> dict:
@@ -586,7 +601,7 @@ def failed_run_history(spark, folder):
 
 
 def _live(spark, folder, refreshes: int) -> LiveWarehouse:
-    return load_in_order(_feed(spark, folder), LiveWarehouse(Store(spark, new_work_dir(spark, "store"))), refreshes, _now())
+    return load_in_order(_feed(spark, folder), LiveWarehouse(_new_store(spark)), refreshes, _now())
 
 
 def incremental_refresh(spark, folder, refreshes: int = 3):
@@ -620,8 +635,12 @@ def source_fingerprint(spark, folder):
 
 
 def csv_scan_raw(spark, folder):
-    """The records of every header-checked landed file, numbered within the file."""
-    records, _ = landing.csv_scan_raw(_landing(spark, folder))
+    """The records of every header-checked landed file, numbered within the file.
+
+    Files rejected for their encoding or field count are reported in a table of their own.
+    """
+    records, rejected = landing.csv_scan_raw(_landing(spark, folder))
+    _stored(rejected, "rejected_files")
     return records
 
 
@@ -632,9 +651,14 @@ def rejected_files(spark, folder):
 
 
 def landing_ingest(spark, folder):
-    """The raw feed from the landing zone: accepted distinct files, numbered in delivery order."""
-    feed, _, _ = landing.landing_ingest(_landing(spark, folder))
-    return feed
+    """The raw feed from the landing zone: accepted distinct files, numbered in delivery order.
+
+    Rejected files are reported, new versions archived and the feed stored.
+    """
+    from saleswright.plans import landing_job
+
+    found = landing_job.ingest(_landing(spark, folder), _new_store(spark), job.new_run_id(_now()), _now())
+    return found[0] if found else landing.landing_ingest(_landing(spark, folder))[0]
 
 
 def raw_snapshot(spark, folder, archive_root: str | None = None, clock: datetime | None = None):
@@ -659,7 +683,7 @@ def rebuild_from_archive(spark, folder):
     from saleswright.plans import landing_job
     from saleswright.sinks import table_fingerprints
 
-    store, clock = Store(spark, new_work_dir(spark, "store")), _now()
+    store, clock = _new_store(spark), _now()
     first = landing_job.landing_full_refresh(_landing(spark, folder), store, clock)
     row = "source_version string, archived_path string, file_bytes bigint, archived_files bigint, same_raw_feed boolean, same_warehouse boolean"
     version = store.dataset_versions().first()

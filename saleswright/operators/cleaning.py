@@ -218,9 +218,10 @@ class OutlierThresholds:
     price_floor: object | None
 
 
-def outlier_values(deduped: DataFrame) -> DataFrame:
-    """The values whose quantiles decide the flags: ``measure`` (quantity or price) and ``v``."""
+def outlier_values(deduped: DataFrame, *keep: str) -> DataFrame:
+    """The values whose quantiles decide the flags: ``measure`` (quantity or price) and ``v``, beside the columns to ``keep``."""
     return deduped.select(
+        *keep,
         F.inline(
             F.array(
                 F.struct(

@@ -16,7 +16,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleswright.operators import cleaning, history, quality, reports, star
+from saleswright.operators import baskets, cleaning, history, periods, quality, reports, returns, seasons, star
 from saleswright.plans import job
 from saleswright.plans.deliveries import LiveWarehouse, load_in_order
 from saleswright.plans.store import Store
@@ -296,6 +296,35 @@ def outlier_counts(spark, folder):
     return reports.outlier_counts(built(spark, folder).table("fact_sales"))
 
 
+def sales_rollup(spark, folder):
+    """Sales per day, month, quarter, year and in all, by country and over all countries, with exact invoice and customer counts.
+
+    The counts of earlier years are stored first; the latest year's lines are then added to them.
+    """
+    wh, root = built(spark, folder), new_work_dir(spark, "sales-counts")
+    fact, customers = wh.table("fact_sales"), wh.table("dim_customer")
+    latest = F.col("partition_year") == F.lit(fact.agg(F.max("partition_year")).first()[0])
+    counts = write_table(periods.day_counts(fact.where(~latest), customers), f"{root}/earlier")
+    counts = write_table(periods.with_new_lines(counts, fact.where(latest), customers), f"{root}/current")
+    return write_table(periods.sales_rollup(counts), f"{root}/sales_rollup")
+
+
+def match_returns(spark, folder):
+    """Returned units matched to the customer's earlier sales of the same product, latest first."""
+    return returns.match_returns(built(spark, folder).table("valid_sales"))
+
+
+def bought_together(spark, folder):
+    """Pairs of products on the same invoices more often than chance, with support, confidence and lift."""
+    return baskets.bought_together(built(spark, folder).table("valid_sales"))
+
+
+def seasonal_outliers(spark, folder):
+    """Per clean line: whether its quantity or price is unusual for its product and season."""
+    wh = built(spark, folder)
+    return seasons.seasonal_outliers(wh.table("valid_sales"), wh.thresholds)
+
+
 def key_uniqueness(spark, folder):
     """The fact row count beside its number of distinct sales keys."""
     return reports.key_uniqueness(built(spark, folder).table("fact_sales"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from saleswright.operators import baskets, cleaning, history, periods, quality, reports, returns, seasons, star
 from saleswright.plans import job
-from saleswright.plans.deliveries import LiveWarehouse, load_in_order
+from saleswright.plans.deliveries import LiveWarehouse, load_in_order, withdrawal_account
 from saleswright.plans.store import Store
 from saleswright.plans.warehouse import STAR_TABLES, Warehouse, build_warehouse
 from saleswright.schemas import INVALID_COLUMNS, VALID_COLUMNS
@@ -646,6 +646,17 @@ def durable_keys(spark, folder, refreshes: int = 3):
     return _live(spark, folder, refreshes).keys()
 
 
+def withdraw_delivery(spark, folder, source_file: str | None = None):
+    """Load the whole feed, then take one delivery back out: per layer, its lines before and after and where they went.
+
+    Without ``source_file``, the delivery with the most lines is withdrawn.
+    """
+    live = _live(spark, folder, 1)
+    if source_file is None:
+        source_file = live.deliveries().orderBy(F.desc("raw_rows"), "source_file").first()["source_file"]
+    return withdrawal_account(live, source_file, job.new_run_id(_now()), _now())
+
+
 # ------------------------------------------------------------ landing zone
 
 

@@ -5,8 +5,9 @@ import pytest
 from saleswright.operators import cleaning, reports, star
 from saleswright.operators.reports import plan_text
 from saleswright.plans.warehouse import build_warehouse
+from saleswright.sinks.parquet import by_month
 
-from .feeds import golden_feed
+from .feeds import GOLDEN_CSV, feed_from_rows, golden_feed, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -37,3 +38,28 @@ def test_fact_and_summary_never_use_a_single_partition(built):
 def test_yearly_report_prunes_partitions(built):
     text = plan_text(reports.year_net_sales(built.table("fact_sales"), built.table("dim_date"), 2011), "formatted")
     assert "PartitionFilters" in text and "partition_year" in text
+
+
+def _shuffled(rows) -> str:
+    """The parts of the plan that name the columns of a shuffle."""
+    return "\n".join(part for part in plan_text(rows, "formatted").split("\n\n") if ") Exchange" in part and "Input" in part)
+
+
+def test_first_copies_are_found_without_shuffling_texts(spark):
+    typed = cleaning.with_rejection_reason(cleaning.typed_sales(golden_feed(spark)))
+    shuffled = _shuffled(cleaning.first_copies(typed))
+    assert shuffled and "description" not in shuffled and "country" not in shuffled
+
+
+def test_the_sales_key_is_never_shuffled(built):
+    tables = [built.table(name) for name in ("valid_sales", "dim_product", "dim_customer", "dim_invoice")]
+    shuffled = _shuffled(star.fact_sales(*tables, by_month))
+    assert "partition_month" in shuffled and "sales_key" not in shuffled
+
+
+@pytest.mark.parametrize("first_number", [-70, 0, 52, 2**40 + 60])
+def test_copies_are_marked_wherever_the_ordinals_start(spark, first_number):
+    routed = cleaning.route(cleaning.typed_sales(feed_from_rows(spark, rows_of(GOLDEN_CSV), first_number)))
+    layers = {r["source_row_number"] - first_number + 1: r["layer"] for r in routed.collect()}
+    assert len(layers) == 13
+    assert [n for n, layer in sorted(layers.items()) if layer == cleaning.LAYER_DUPLICATE] == [2, 5]

@@ -1,9 +1,12 @@
 """Physical plans: no Python in the row path, no fact-sized single partition, pruning."""
 
+import os
+
 import pytest
 
 from saleswright.operators import cleaning, reports, star
 from saleswright.operators.reports import plan_text
+from saleswright.plans import folder as jobs
 from saleswright.plans.warehouse import build_warehouse
 from saleswright.sinks.parquet import by_month
 
@@ -63,3 +66,11 @@ def test_copies_are_marked_wherever_the_ordinals_start(spark, first_number):
     layers = {r["source_row_number"] - first_number + 1: r["layer"] for r in routed.collect()}
     assert len(layers) == 13
     assert [n for n, layer in sorted(layers.items()) if layer == cleaning.LAYER_DUPLICATE] == [2, 5]
+
+
+def test_reports_on_clean_lines_build_no_star_schema(spark, scratch):
+    golden_feed(spark).write.parquet(f"{scratch}/retail_lines.parquet")
+    fact = jobs.cleaned(spark, scratch).path("fact_sales").removeprefix("file:")
+    assert jobs.calendar_keys(spark, scratch).count() > 0
+    assert not os.path.exists(fact)
+    assert jobs.fact_sales(spark, scratch).count() == jobs.calendar_keys(spark, scratch).count() and os.path.exists(fact)

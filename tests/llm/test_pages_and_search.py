@@ -115,3 +115,9 @@ def test_search_matches_brute_force(table, odd_rows, monkeypatch):
     assert len(got[40]) == 1
     assert most_similar(table(odd_rows), F.lit(True)).count() > 0
     assert most_similar(table([]), F.lit(True)).count() == 0
+
+
+def test_a_search_task_holds_little():
+    table = 12 * search.TABLE_CELLS + 4 * search.SCORES_HELD
+    postings = 40 * search.SHARD_WORDS
+    assert table + postings < 400_000_000

@@ -54,6 +54,18 @@ def test_first_copies_are_found_without_shuffling_texts(spark):
     assert shuffled and "description" not in shuffled and "country" not in shuffled
 
 
+def test_copies_are_marked_without_shuffling_lines(spark):
+    shuffled = _shuffled(cleaning.route(cleaning.typed_sales(golden_feed(spark))))
+    assert shuffled and "description" not in shuffled and "country" not in shuffled
+
+
+def test_copies_are_marked_where_ordinals_need_more_room(spark, monkeypatch):
+    typed = cleaning.typed_sales(feed_from_rows(spark, rows_of(GOLDEN_CSV), 60))
+    expected = sorted(cleaning.route(typed).select("source_row_number", "layer").collect())
+    monkeypatch.setattr(cleaning, "MOST_SHEETS", 0)
+    assert sorted(cleaning.route(typed).select("source_row_number", "layer").collect()) == expected
+
+
 def test_the_sales_key_is_never_shuffled(built):
     tables = [built.table(name) for name in ("valid_sales", "dim_product", "dim_customer", "dim_invoice")]
     shuffled = _shuffled(star.fact_sales(*tables, by_month))

@@ -124,9 +124,10 @@ def outlier_counts(fact: DataFrame) -> DataFrame:
 
 
 def key_uniqueness(fact: DataFrame) -> DataFrame:
+    """The rows and the distinct sales keys, which are compared as the 32 bytes that their hex digits stand for."""
     return fact.agg(
         F.count(F.lit(1)).cast("long").alias("total_rows"),
-        F.count_distinct("sales_key").cast("long").alias("distinct_sales_keys"),
+        F.count_distinct(F.unhex("sales_key")).cast("long").alias("distinct_sales_keys"),
     )
 
 

@@ -86,3 +86,9 @@ def test_reports_on_clean_lines_build_no_star_schema(spark, scratch):
     assert jobs.calendar_keys(spark, scratch).count() > 0
     assert not os.path.exists(fact)
     assert jobs.fact_sales(spark, scratch).count() == jobs.calendar_keys(spark, scratch).count() and os.path.exists(fact)
+
+
+def test_sales_keys_are_counted_by_their_bytes(built):
+    unique = reports.key_uniqueness(built.table("fact_sales"))
+    assert "unhex(sales_key" in _shuffled(unique)
+    assert unique.first().total_rows == unique.first().distinct_sales_keys > 0

@@ -20,20 +20,22 @@ def bought_together(valid: DataFrame, minimum_support: float = 0.001) -> DataFra
     frequent than either product, so rare products leave before any pair is made.
     What stays is at most the average basket size divided by ``minimum_support``
     products, however many are sold, which also bounds the pairs of the largest basket.
+    Baskets are stored whole, so that lines are shuffled by invoice only.
     """
-    sold = valid.where("transaction_type = 'SALE'").select("invoice_no", "stock_code").distinct()
-    sold = write_table(sold, new_work_dir(valid.sparkSession, "baskets"))
-    total = sold.agg(F.count_distinct("invoice_no").alias("_all"))
+    sales = valid.where("transaction_type = 'SALE'").select("invoice_no", "stock_code")
+    baskets = sales.repartition("invoice_no").groupBy("invoice_no").agg(F.collect_set("stock_code").alias("_codes"))
+    baskets = write_table(baskets, new_work_dir(valid.sparkSession, "baskets"))
+    total = baskets.agg(F.count(F.lit(1)).alias("_all"))
+    sold = baskets.select("invoice_no", F.explode("_codes").alias("stock_code"))
     least = F.lit(Decimal(str(minimum_support))) * F.col("_all").cast(_WHOLE)
     products = sold.groupBy("stock_code").agg(F.count(F.lit(1)).alias("_with")).crossJoin(total).where(F.col("_with") >= least)
 
-    kept = sold.join(products.select("stock_code"), "stock_code", "left_semi")
-    first = kept.withColumnRenamed("stock_code", "stock_code_a")
-    second = kept.withColumnRenamed("stock_code", "stock_code_b")
-    pairs = (
-        first.join(second, "invoice_no").where("stock_code_a < stock_code_b")
-        .groupBy("stock_code_a", "stock_code_b").agg(F.count(F.lit(1)).alias("baskets"))
-    )
+    kept = sold.join(F.broadcast(products.select("stock_code")), "stock_code", "left_semi")
+    kept = kept.groupBy("invoice_no").agg(F.sort_array(F.collect_list("stock_code")).alias("_codes"))
+    first = kept.select("_codes", F.posexplode("_codes").alias("_place", "stock_code_a"))
+    later = F.slice("_codes", F.col("_place") + 2, F.size("_codes"))
+    pairs = first.select("stock_code_a", F.explode(later).alias("stock_code_b"))
+    pairs = pairs.groupBy("stock_code_a", "stock_code_b").agg(F.count(F.lit(1)).alias("baskets"))
     pairs = pairs.join(products.select(F.col("stock_code").alias("stock_code_a"), F.col("_with").alias("_a"), "_all"), "stock_code_a")
     pairs = pairs.join(products.select(F.col("stock_code").alias("stock_code_b"), F.col("_with").alias("_b")), "stock_code_b")
     whole = lambda name: F.col(name).cast(_WHOLE)

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from saleswright.operators import cleaning, reports, star
+from saleswright.operators import baskets, cleaning, reports, star
 from saleswright.operators.reports import plan_text
 from saleswright.plans import folder as jobs
 from saleswright.plans.warehouse import build_warehouse
@@ -92,3 +92,10 @@ def test_sales_keys_are_counted_by_their_bytes(built):
     unique = reports.key_uniqueness(built.table("fact_sales"))
     assert "unhex(sales_key" in _shuffled(unique)
     assert unique.first().total_rows == unique.first().distinct_sales_keys > 0
+
+
+def test_baskets_are_shuffled_by_invoice_only(built, monkeypatch):
+    stored = []
+    monkeypatch.setattr(baskets, "write_table", lambda rows, path: stored.append(rows) or rows)
+    baskets.bought_together(built.table("valid_sales"))
+    assert _shuffled(stored[0]).count("hashpartitioning(") == _shuffled(stored[0]).count("hashpartitioning(invoice_no") == 1

@@ -46,6 +46,16 @@ def test_copies_of_a_page_are_not_compared_with_each_other(spark):
     assert found == {i: "Red chairs" if i < 10 else f"Blue table {i - 10}" for i, *_ in pages}
 
 
+def test_notices_in_an_article_are_known_by_the_page_beside_it(spark):
+    shop = "<div>Free delivery</div><article><p>{}</p><p>Read on below</p></article>"
+    inside = "<article><p>{}</p><p>Free delivery</p><p>Read on below</p></article>"
+    pages = [(1, "http://a.example/x/1", inside.format("Red chairs")), (2, "http://a.example/x/2", shop.format("Blue tables")), (3, "http://b.example/", inside.format("Green lamps"))]
+    found = main_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {
+        1: "Red chairs Read on below", 2: "Blue tables Read on below", 3: "Green lamps Free delivery Read on below",
+    }
+
+
 @pytest.mark.parametrize(
     "page",
     [

@@ -8,6 +8,7 @@ from tokenizers import Tokenizer
 
 from saleswright.llm.key_index import KeyIndex, key_hashes
 from saleswright.llm.packing import pack_documents, piece_lengths
+from saleswright.llm.subwords import SubwordEncoder, read_definition
 from saleswright.llm.token_store import read_documents, write_store
 
 
@@ -16,6 +17,14 @@ def _encoded(vocabulary, text, end):
     return np.array([*ids, end], "<u4").tobytes()
 
 
+def test_an_encoder_remembers_no_more_words_than_told(vocabulary):
+    words = SubwordEncoder(read_definition(vocabulary), remembered=10)
+    for i in range(30):
+        text = f"the {i}th word of {i * i} others"
+        assert words.encode(text) == _encoded(vocabulary, text, 1)[:-4]
+        assert len(words.known) <= 10
+
+
 def test_piece_lengths_add_up_in_few_pieces():
     cuts = piece_lengths(2048)
     assert all(sum(pieces) == length for length, pieces in enumerate(cuts))

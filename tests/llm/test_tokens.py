@@ -25,6 +25,21 @@ def test_an_encoder_remembers_no_more_words_than_told(vocabulary):
         assert len(words.known) <= 10
 
 
+def test_punctuation_after_a_word_does_not_encode_it_again(vocabulary):
+    words = SubwordEncoder(read_definition(vocabulary))
+    words.encode("Frolicking , . \u00e9tude")
+    words.tokenizer = None
+    for text in ("Frolicking, \u00e9tude.", "Frolicking. Frolicking"):
+        assert words.encode(text) == _encoded(vocabulary, text, 1)[:-4]
+
+
+def test_letters_and_punctuation_in_any_order_keep_their_ids(vocabulary):
+    # Made-up text with letters that change under normalization.
+    text = "a's a.'s don't. foo<|endoftext|>. <|ENDOFTEXT|> e\u0301. \u00e9.,x =\u0338 \u0130. \u0149. \u01c5! 'tis x\x01, ..a... b.c, \u00bd."
+    words = SubwordEncoder(read_definition(vocabulary))
+    assert words.encode(text) == _encoded(vocabulary, text, 1)[:-4]
+
+
 def test_piece_lengths_add_up_in_few_pieces():
     cuts = piece_lengths(2048)
     assert all(sum(pieces) == length for length, pieces in enumerate(cuts))

@@ -29,6 +29,14 @@ def test_routing_never_uses_a_single_partition(spark):
     assert "Window" not in text
 
 
+def test_lines_of_the_fact_table_are_moved_without_what_follows_from_other_columns(built):
+    moved = []
+    tables = [built.table(name) for name in ("valid_sales", "dim_product", "dim_customer", "dim_invoice")]
+    fact = star.fact_sales(*tables, lambda lines: moved.extend(lines.columns) or lines)
+    derived = {"sales_key", "date_key", "line_amount", "transaction_type"}
+    assert derived <= set(fact.columns) and derived.isdisjoint(moved)
+
+
 def test_fact_and_summary_never_use_a_single_partition(built):
     fact = star.fact_sales(
         built.table("valid_sales"), built.table("dim_product"), built.table("dim_customer"), built.table("dim_invoice")
